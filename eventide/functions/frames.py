@@ -12,7 +12,9 @@ and copy into every slice just the rows its frames reach back to:
   (per-day counts, a running offset over the small (key, day) table, and a
   row number within the day); chunks of ``chunk_rows`` positions are then
   processed in parallel, each with the ``preceding`` rows before it as context.
-* ``running_sum``: unbounded running sums by chunk totals plus a within-chunk sum.
+* ``running_agg``: unbounded running sums and maxima by chunk totals plus a
+  within-chunk running value; ``running_sum_by_time`` does the same for RANGE
+  frames by (key, day).
 
 All results are exact; nothing is sampled or capped.
 """
@@ -25,12 +27,25 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import checkpoint_root
+
 _DAY_US = 86_400_000_000
 IDX = "_idx"
 CHUNK = "_chunk"
 OWN = "_own"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where several branches of a plan read the same intermediate result:
+    without it each branch would recompute the result from the source tables.
+    A reliable checkpoint also survives the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def time_sliced_window(df: DataFrame, keys: Sequence[str], ts_col: str, span: timedelta,
                        make_cols: Callable[[Window], Column | Sequence[Column]],
                        slice_width: timedelta | None = None) -> DataFrame:
@@ -55,7 +70,7 @@ def time_sliced_window(df: DataFrame, keys: Sequence[str], ts_col: str, span: ti
             .filter(F.col(OWN)).drop("_slice", OWN))
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column], ts_col: str) -> DataFrame:
+def number_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str | Column], ts_col: str) -> DataFrame:
     """Add ``_idx``, the exact 0-based position of each row within its key.
 
     Positions follow ``order_cols`` (which must start with the time column).
@@ -69,9 +84,9 @@ def number_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column]
         F.sum("_n").over(Window.partitionBy(*keys).orderBy("_day")
                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*keys, "_day").orderBy(*order_cols)
-    return (with_day.join(offsets, [*keys, "_day"])
-            .withColumn(IDX, F.col("_offset") + F.row_number().over(within) - 1)
-            .drop("_day", "_offset"))
+    return materialize(with_day.join(offsets, [*keys, "_day"])
+                       .withColumn(IDX, F.col("_offset") + F.row_number().over(within) - 1)
+                       .drop("_day", "_offset"))
 
 
 def chunked_rows_window(numbered: DataFrame, keys: Sequence[str], preceding: int,
@@ -93,21 +108,38 @@ def chunked_rows_window(numbered: DataFrame, keys: Sequence[str], preceding: int
     cols = make_cols(w)
     cols = [cols] if isinstance(cols, Column) else list(cols)
     src = own.unionByName(context) if preceding > 0 else own
-    return src.select("*", *cols).filter(F.col(OWN)).drop(OWN)
+    return materialize(src.select("*", *cols).filter(F.col(OWN)).drop(OWN))
 
 
-def running_sum(numbered: DataFrame, keys: Sequence[str], value: Column, name: str,
+def running_agg(numbered: DataFrame, keys: Sequence[str], specs: dict[str, tuple[Column, str]],
                 chunk_rows: int = 1_000_000) -> DataFrame:
-    """Add ``name``: the running sum of ``value`` over each key's rows up to and including this one."""
-    chunked = numbered.withColumn(CHUNK, F.floor(F.col(IDX) / F.lit(chunk_rows))).withColumn("_v", value)
-    totals = chunked.groupBy(*keys, CHUNK).agg(F.sum("_v").alias("_t"))
-    prefix = totals.select(*keys, CHUNK, F.coalesce(
-        F.sum("_t").over(Window.partitionBy(*keys).orderBy(CHUNK)
-                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_p"))
+    """Add running ``sum`` or ``max`` columns over each key's rows up to and including this one.
+
+    ``specs`` maps an output name to ``(value, "sum" | "max")``. Each chunk of
+    positions runs as its own window; the totals of earlier chunks come from a
+    per-(key, chunk) aggregate and a running total over that small table.
+    """
+    fns = {"sum": F.sum, "max": F.max}
+    chunked = numbered.withColumn(CHUNK, F.floor(F.col(IDX) / F.lit(chunk_rows)))
+    for i, (name, (value, _)) in enumerate(specs.items()):
+        chunked = chunked.withColumn(f"_v{i}", value)
+    totals = chunked.groupBy(*keys, CHUNK).agg(
+        *[fns[how](f"_v{i}").alias(f"_t{i}") for i, (_, how) in enumerate(specs.values())])
+    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(*keys, CHUNK, *[fns[how](f"_t{i}").over(before).alias(f"_p{i}")
+                                           for i, (_, how) in enumerate(specs.values())])
     w = Window.partitionBy(*keys, CHUNK).orderBy(IDX).rowsBetween(Window.unboundedPreceding, 0)
-    return (chunked.join(prefix, [*keys, CHUNK])
-            .withColumn(name, F.col("_p") + F.sum("_v").over(w))
-            .drop("_v", "_t", "_p", CHUNK))
+    out = chunked.join(prefix, [*keys, CHUNK])
+    for i, (name, (_, how)) in enumerate(specs.items()):
+        within = fns[how](f"_v{i}").over(w)
+        if how == "sum":
+            total = (F.when(F.col(f"_p{i}").isNull() & within.isNull(), F.lit(None))
+                     .otherwise(F.coalesce(F.col(f"_p{i}"), F.lit(0)) + F.coalesce(within, F.lit(0))))
+        else:
+            total = F.greatest(F.col(f"_p{i}"), within)
+        out = out.withColumn(name, total)
+    drops = [c for c in out.columns if c.startswith(("_v", "_p")) and c[2:].isdigit()]
+    return out.drop(*drops, CHUNK)
 
 
 def running_sum_by_time(df: DataFrame, keys: Sequence[str], ts_col: str, value: Column, name: str) -> DataFrame:
