@@ -142,22 +142,40 @@ def running_agg(numbered: DataFrame, keys: Sequence[str], specs: dict[str, tuple
     return out.drop(*drops, CHUNK)
 
 
-def running_sum_by_time(df: DataFrame, keys: Sequence[str], ts_col: str, value: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of non-null ``value`` over the key's rows at or before this row's time.
-
-    Rows at the same instant are peers and share one total (a RANGE frame).
-    Each (key, UTC day) runs as its own window; the totals of earlier days come
-    from a per-(key, day) aggregate and a running sum over that small table.
+def running_agg_by_time(df: DataFrame, keys: Sequence[str], ts_col: str, specs: dict[str, tuple[Column, str]],
+                        strict: bool = False, slice_width: timedelta = timedelta(days=1)) -> DataFrame:
+    """Add running ``sum`` or ``max`` columns over the key's rows at or before this row's time.
+
+    Rows at the same instant are peers and share one value (a RANGE frame);
+    with ``strict`` only rows strictly earlier count. Each (key, time slice)
+    runs as its own window; the totals of earlier slices come from a
+    per-(key, slice) aggregate and a running total over that small table.
     """
-    day = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(_DAY_US))
-    base = df.withColumn("_day", day).withColumn("_v", value)
-    totals = base.groupBy(*keys, "_day").agg(F.sum("_v").alias("_t"))
-    prefix = totals.select(*keys, "_day", F.sum("_t").over(
-        Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_p"))
-    w = (Window.partitionBy(*keys, "_day").orderBy(F.col(ts_col))
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    within = F.sum("_v").over(w)
-    total = (F.when(F.col("_p").isNull() & within.isNull(), F.lit(None))
-             .otherwise(F.coalesce(F.col("_p"), F.lit(0)) + F.coalesce(within, F.lit(0))))
-    return (base.join(prefix, [*keys, "_day"], "left").withColumn(name, total)
-            .drop("_day", "_v", "_p"))
+    fns = {"sum": F.sum, "max": F.max}
+    width_us = int(slice_width.total_seconds() * 1_000_000)
+    base = df.withColumn("_slice", F.floor(F.unix_micros(F.col(ts_col)) / F.lit(width_us)))
+    for i, (value, _) in enumerate(specs.values()):
+        base = base.withColumn(f"_v{i}", value)
+    totals = base.groupBy(*keys, "_slice").agg(*[fns[how](f"_v{i}").alias(f"_t{i}")
+                                                 for i, (_, how) in enumerate(specs.values())])
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(*keys, "_slice", *[fns[how](f"_t{i}").over(before).alias(f"_p{i}")
+                                              for i, (_, how) in enumerate(specs.values())])
+    w = (Window.partitionBy(*keys, "_slice").orderBy(F.unix_micros(F.col(ts_col)))
+         .rangeBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow))
+    out = base.join(prefix, [*keys, "_slice"], "left")
+    for i, (name, (_, how)) in enumerate(specs.items()):
+        within = fns[how](f"_v{i}").over(w)
+        if how == "sum":
+            total = (F.when(F.col(f"_p{i}").isNull() & within.isNull(), F.lit(None))
+                     .otherwise(F.coalesce(F.col(f"_p{i}"), F.lit(0)) + F.coalesce(within, F.lit(0))))
+        else:
+            total = F.greatest(F.col(f"_p{i}"), within)
+        out = out.withColumn(name, total)
+    drops = [c for c in out.columns if c.startswith(("_v", "_p")) and c[2:].isdigit()]
+    return out.drop(*drops, "_slice")
+
+
+def running_sum_by_time(df: DataFrame, keys: Sequence[str], ts_col: str, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of non-null ``value`` over the key's rows at or before this row's time."""
+    return running_agg_by_time(df, keys, ts_col, {name: (value, "sum")})
