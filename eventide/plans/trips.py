@@ -30,7 +30,3 @@ def run_trip_total_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_trip_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.trip_histograms(read_table(spark, tables_dir, "taxi_trips"))
-
-
-def run_describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trips.describe_columns(read_table(spark, tables_dir, "taxi_trips"))
