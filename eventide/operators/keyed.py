@@ -44,7 +44,8 @@ def account_history(txns: DataFrame, recent: int = 50, chunk_rows: int = 1_000_0
     ``distinct_merchants`` (non-empty ids) and ``_ts_back5`` (the timestamp of
     the payment five positions earlier, for the frequency test).
     """
-    numbered = number_rows(txns, _ACCOUNT, _PAY_ORDER, "timestamp")
+    cols = ["transaction_id", "account_id", "timestamp", "amount", "location", "merchant_id", "status"]
+    numbered = number_rows(txns.select(*cols), _ACCOUNT, _PAY_ORDER, "timestamp")
     windowed = chunked_rows_window(
         numbered, _ACCOUNT, recent - 1,
         lambda w: [F.avg(F.col("amount").cast("double")).over(w.rowsBetween(-(recent - 1), 0)).alias("avg_amount"),
@@ -146,7 +147,8 @@ def fraud_alerts(txns: DataFrame, large: float = 3000.0, run: int = 5, run_total
                  chunk_rows: int = 1_000_000) -> DataFrame:
     """'Large amount' above ``large``; otherwise 'High frequency' when this payment ends a run of
     ``run`` payments summing to more than ``run_total`` (from the account's ``run``-th payment on)."""
-    numbered = number_rows(txns, _ACCOUNT, _PAY_ORDER, "timestamp")
+    numbered = number_rows(txns.select("transaction_id", "account_id", "timestamp", "amount"), _ACCOUNT,
+                           _PAY_ORDER, "timestamp")
     windowed = chunked_rows_window(
         numbered, _ACCOUNT, run - 1,
         lambda w: F.sum("amount").over(w.rowsBetween(-(run - 1), 0)).alias("_run_total"), chunk_rows)
@@ -170,7 +172,8 @@ _SENSOR = ["sensor_id"]
 
 
 def _valid_readings(readings: DataFrame) -> DataFrame:
-    return readings.filter(F.col("timestamp").isNotNull() & not_nan(F.col("value")))
+    return (readings.filter(F.col("timestamp").isNotNull() & not_nan(F.col("value")))
+            .select("sensor_id", "location", "sensor_type", "timestamp", "value"))
 
 
 def sensor_alerts(readings: DataFrame, n: int = 20, min_n: int = 10, z: float = 3.0,
@@ -283,7 +286,7 @@ def sessionize(clicks: DataFrame, gap: timedelta = timedelta(minutes=30)) -> Dat
     aggregations; the action map is built from the small second one, so no
     session's clicks are ever collected into one row.
     """
-    s = assign_sessions(clicks, gap)
+    s = assign_sessions(clicks.select("session_id", "timestamp", "page_url", "event_type"), gap)
     stats = (s.groupBy("session_id", "session_start")
              .agg(F.max("timestamp").alias("last_activity"), F.count(F.lit(1)).alias("page_views"),
                   F.count_distinct("page_url").alias("unique_pages")))
@@ -324,7 +327,8 @@ def click_insights(clicks: DataFrame, as_of: datetime = DEFAULT_AS_OF, gap: time
     upto = clicks.filter(F.col("timestamp").isNotNull() & F.col("session_id").isNotNull()
                          & (F.col("timestamp") <= F.lit(as_of)))
     recent_ids = upto.filter(F.col("timestamp") >= F.lit(as_of - gap)).select("session_id").distinct()
-    sessions = (assign_sessions(upto.join(recent_ids, "session_id", "left_semi"), gap)
+    sessions = (assign_sessions(upto.select("session_id", "timestamp").join(recent_ids, "session_id", "left_semi"),
+                                gap)
                 .groupBy("session_id", "session_start").agg(F.max("timestamp").alias("last_click"))
                 .filter(F.col("last_click") >= F.lit(as_of - gap)))
     idle = F.lit(as_of).cast("double") - F.col("last_click").cast("double")
