@@ -2,7 +2,7 @@
 
 Each status change of an order adds a row, so reports first collapse the log
 to the current state of each order: the row with the greatest timestamp.
-``max_by`` over a struct of all columns does this in one aggregation with
+``max_by`` over a struct of the needed columns does this in one aggregation with
 map-side partial results; no per-order sort is needed.
 """
 
@@ -18,9 +18,15 @@ from eventide.functions.time import DAY, hour_of
 from eventide.session import DEFAULT_AS_OF
 
 
-def latest_order_state(orders: DataFrame, key: str = "order_id", version: str = "timestamp") -> DataFrame:
-    """One row per order: the row with the greatest timestamp (exact repeats collapse)."""
-    cols = orders.columns
+def latest_order_state(orders: DataFrame, key: str = "order_id", version: str = "timestamp",
+                       columns: list[str] | None = None) -> DataFrame:
+    """One row per order: the row with the greatest timestamp (exact repeats collapse).
+
+    ``columns`` limits the carried fields (key and version always included), so
+    reports that need a few fields do not read the others from storage.
+    """
+    cols = orders.columns if columns is None else [c for c in orders.columns
+                                                   if c in set(columns) | {key, version}]
     return (orders.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_r"))
             .select(*[F.col("_r")[c].alias(c) for c in cols]))
 
@@ -38,14 +44,15 @@ def upsert_latest(current: DataFrame, updates: DataFrame, key: str = "order_id",
     return latest_order_state(current.unionByName(updates), key, version)
 
 
-def recent_orders(orders: DataFrame, as_of: datetime = DEFAULT_AS_OF, span: timedelta = DAY) -> DataFrame:
+def recent_orders(orders: DataFrame, as_of: datetime = DEFAULT_AS_OF, span: timedelta = DAY,
+                  columns: list[str] | None = None) -> DataFrame:
     """Current state of the orders whose current row lies in the lookback.
 
     An order's newest row is in the lookback exactly when any of its rows is,
     and then that newest row is itself in the lookback; so the time filter can
     run first, where it reaches the Parquet scan, before collapsing the log.
     """
-    return latest_order_state(orders.filter(F.col("timestamp") >= F.lit(as_of - span)))
+    return latest_order_state(orders.filter(F.col("timestamp") >= F.lit(as_of - span)), columns=columns)
 
 
 _CURRENT = """
@@ -58,7 +65,8 @@ WITH cur AS (
 
 def category_performance(orders: DataFrame, as_of: datetime = DEFAULT_AS_OF, span: timedelta = DAY) -> DataFrame:
     """Orders, quantity, revenue, mean order value and distinct customers per category."""
-    return (recent_orders(orders, as_of, span).groupBy("category")
+    return (recent_orders(orders, as_of, span, ["category", "quantity", "total_amount", "user_id"])
+            .groupBy("category")
             .agg(F.count(F.lit(1)).alias("order_count"), F.sum("quantity").alias("total_quantity"),
                  F.sum("total_amount").alias("total_revenue"), F.avg("total_amount").alias("avg_order_value"),
                  F.count_distinct("user_id").alias("unique_customers"))
@@ -74,7 +82,8 @@ FROM cur GROUP BY 1 ORDER BY total_revenue DESC, category
 
 def hourly_sales(orders: DataFrame, as_of: datetime = DEFAULT_AS_OF, span: timedelta = DAY, k: int = 24) -> DataFrame:
     """Orders, revenue, mean order value and distinct customers per hour, newest first."""
-    return (recent_orders(orders, as_of, span).groupBy(hour_of("timestamp").alias("hour"))
+    return (recent_orders(orders, as_of, span, ["total_amount", "user_id"])
+            .groupBy(hour_of("timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"),
                  F.avg("total_amount").alias("avg_order_value"),
                  F.count_distinct("user_id").alias("unique_customers"))
@@ -91,7 +100,8 @@ FROM cur GROUP BY 1 ORDER BY 1 DESC LIMIT 24
 
 def order_status_matrix(orders: DataFrame, as_of: datetime = DEFAULT_AS_OF, span: timedelta = DAY) -> DataFrame:
     """Order counts and revenue per (order status, fulfilment status)."""
-    return (recent_orders(orders, as_of, span).groupBy("order_status", "fulfillment_status")
+    return (recent_orders(orders, as_of, span, ["order_status", "fulfillment_status", "total_amount"])
+            .groupBy("order_status", "fulfillment_status")
             .agg(F.count(F.lit(1)).alias("order_count"), F.sum("total_amount").alias("total_revenue"),
                  F.avg("total_amount").alias("avg_order_value"))
             .orderBy(F.col("order_count").desc(), F.col("order_status").asc_nulls_last(),
@@ -119,7 +129,8 @@ def order_totals(orders: DataFrame, tax_rate: Decimal = Decimal("0.08")) -> Data
 
 def order_total_audit(orders: DataFrame) -> DataFrame:
     """Current orders whose stored tax or total differs from the recomputed figures."""
-    checked = order_totals(latest_order_state(orders))
+    checked = order_totals(latest_order_state(orders, columns=[
+        "quantity", "unit_price", "discount_amount", "shipping_amount", "tax_amount", "total_amount"]))
     bad = ~F.col("tax_amount").eqNullSafe(F.col("expected_tax")) | ~F.col("total_amount").eqNullSafe(
         F.col("expected_total"))
     return checked.filter(bad).select("order_id", "quantity", "unit_price", "discount_amount", "shipping_amount",

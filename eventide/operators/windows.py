@@ -138,3 +138,13 @@ SELECT CAST(inserted_at AS DATE) AS arrival_date, count(*) AS arrived_rows, coun
        max(CASE WHEN late THEN epoch(seen) - epoch("timestamp") END) AS max_lateness_seconds
 FROM l GROUP BY 1 ORDER BY 1
 """
+
+
+def enrich_stream(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Events (batch or stream) inner-joined to the product dimension on product_id.
+
+    Gives timestamp, user_id, event_type, product_name, category, price and value.
+    """
+    dim = products.select("product_id", "product_name", "category", "price")
+    return dimension_join(events, dim, "product_id", "inner").select(
+        "timestamp", "user_id", "event_type", "product_name", "category", "price", "value")

@@ -131,3 +131,30 @@ def backfill(spark: SparkSession, history: DataFrame, path: str, start: datetime
      .parquet(staged_path))
     (spark.read.parquet(staged_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
+
+
+def write_with_bloom(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite") -> None:
+    """Parquet with bloom filters on ``columns``, so equality lookups skip row groups without the value."""
+    writer = df.write.mode(mode)
+    for c in columns:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+    writer.parquet(path)
+
+
+def write_topic(df: DataFrame, bootstrap_servers: str, topic: str, key: str | None = None) -> None:
+    """Publish rows as JSON values (optionally keyed) to a topic; needs the Kafka connector."""
+    k = F.col(key).cast("string") if key else F.lit(None).cast("string")
+    (df.select(k.alias("key"), F.to_json(F.struct(*df.columns)).alias("value")).write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+
+
+def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small literal dimension given as rows and a DDL schema."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Register the frames as temporary views under their keyword names and run ``sql`` over them."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
