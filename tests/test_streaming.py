@@ -78,3 +78,24 @@ def test_keyed_state_streams_equal_batch_forms(spark, tmp_path):
                             keyed.sensor_alerts) > 0
     assert _stream_vs_batch(spark, tmp_path / "fraud", "payments", stream_keyed.fraud_alert_stream,
                             keyed.fraud_alerts, cast_cols=("amount",)) > 0
+
+
+def test_topic_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
+    from eventide.operators.topics import distinct_records, topic_events
+    from eventide.streaming.ingest import ingest_topics
+    raw = read_table(spark, str(DATA_ROOT / "odd"), "raw_messages")
+    lo, hi = raw.agg(F.min("published_at"), F.max("published_at")).first()
+    mid = lo + (hi - lo) / 2
+    src = tmp_path / "src"
+    raw.filter(F.col("published_at") < mid).coalesce(1).write.parquet(str(src / "p0"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    ingest_topics(directory_stream(spark, str(src) + "/*", raw.schema), out, ck).awaitTermination()
+    raw.filter(F.col("published_at") >= mid).coalesce(1).write.parquet(str(src / "p1"))
+    ingest_topics(directory_stream(spark, str(src) + "/*", raw.schema), out, ck).awaitTermination()
+    events = spark.read.parquet(f"{out}/events").drop("batch_id")
+    dead = spark.read.parquet(f"{out}/dead_letters")
+    want, _ = topic_events(raw)
+    cols = ["topic", "kafka_partition", "kafka_offset", "message_key", "event_type", "event_time", "user_id",
+            "payload"]
+    assert sorted(map(str, spark_rows(events.select(*cols)))) == sorted(map(str, spark_rows(want.select(*cols))))
+    assert events.count() + dead.count() == distinct_records(raw).count()
