@@ -365,16 +365,25 @@ FROM web_events GROUP BY page_url
 """
 
 
-def approx_traffic_by_country(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Traffic by country over the whole history with HyperLogLog++ distinct estimates.
+def distinct_estimate(col: str, lg_k: int = 14):
+    """Distinct non-null count from a mergeable HyperLogLog sketch (relative error about 1.04 / 2^(lg_k/2)).
 
-    ``rsd`` is the relative standard deviation of the sketch; 1% keeps every
-    group well inside a 5% error while each partial stays a few kilobytes.
+    Values get a one-character prefix because the sketch skips empty strings,
+    and '' is a value of its own here.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), F.col(col).cast("string")), lg_k))
+
+
+def approx_traffic_by_country(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Traffic by country over the whole history with HyperLogLog distinct estimates.
+
+    With ``lg_k`` 14 the standard error is about 0.8%, far inside a 5% bound,
+    and each partial sketch is a compact binary buffer of a few kilobytes.
     """
     return (events.groupBy("country")
             .agg(F.count(F.lit(1)).alias("total_events"),
-                 F.approx_count_distinct("user_id", rsd).alias("approx_users"),
-                 F.approx_count_distinct("session_id", rsd).alias("approx_sessions"))
+                 distinct_estimate("user_id", lg_k).alias("approx_users"),
+                 distinct_estimate("session_id", lg_k).alias("approx_sessions"))
             .orderBy(F.col("total_events").desc(), F.col("country").asc_nulls_last()))
 
 

@@ -33,3 +33,33 @@ CASES = [
 def test_matches_duckdb(spark, job, sql, ordered, folder):
     tables = DATA_ROOT / folder
     assert_same(job(spark, str(tables)), duck_connection(tables), sql, ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_traffic_within_five_percent(spark, folder):
+    tables = DATA_ROOT / folder
+    got = {r.country: r for r in jobs.run_approx_traffic_by_country(spark, str(tables)).collect()}
+    exact = duck_connection(tables).execute(
+        "SELECT country, count(*), count(DISTINCT user_id), count(DISTINCT session_id) FROM web_events "
+        "GROUP BY country").fetchall()
+    assert len(got) == len(exact)
+    for country, n, users, sessions in exact:
+        r = got[country]
+        assert r.total_events == n
+        assert abs(r.approx_users - users) <= 0.05 * users
+        assert abs(r.approx_sessions - sessions) <= 0.05 * sessions
+
+
+def test_approx_quantiles_rank_error(spark):
+    tables = DATA_ROOT / "sf0.01"
+    got = jobs.run_approx_duration_quantiles(spark, str(tables)).collect()
+    con = duck_connection(tables)
+    for r in got:
+        durations = sorted(d for (d,) in con.execute(
+            "SELECT duration FROM web_events WHERE duration IS NOT NULL AND event_type IS NOT DISTINCT FROM ? "
+            "AND device_type IS NOT DISTINCT FROM ?", [r.event_type, r.device_type]).fetchall())
+        n = len(durations)
+        assert r.events == n
+        for p, est in ((0.5, r.p50_duration), (0.95, r.p95_duration), (0.99, r.p99_duration)):
+            ranks = [i for i, d in enumerate(durations, 1) if d == est]
+            assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
