@@ -42,9 +42,15 @@ TOPIC_SCHEMAS = {
 _ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 
 
-def distinct_records(raw: DataFrame, topic: str | None = None) -> DataFrame:
-    """One row per record of ``topic`` (all topics when None); repeated deliveries are dropped."""
+def distinct_records(raw: DataFrame, topic: str | None = None, redelivery_window: str = "1 hour") -> DataFrame:
+    """One row per record of ``topic`` (all topics when None); repeated deliveries are dropped.
+
+    On a stream, de-duplication state is kept for ``redelivery_window`` of
+    publish time, which bounds it; a batch is de-duplicated whole.
+    """
     src = raw if topic is None else raw.filter(F.col("topic") == topic)
+    if src.isStreaming:
+        return src.withWatermark("published_at", redelivery_window).dropDuplicatesWithinWatermark(list(RECORD_KEY))
     return src.dropDuplicates(list(RECORD_KEY))
 
 

@@ -99,3 +99,24 @@ def test_topic_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
             "payload"]
     assert sorted(map(str, spark_rows(events.select(*cols)))) == sorted(map(str, spark_rows(want.select(*cols))))
     assert events.count() + dead.count() == distinct_records(raw).count()
+
+
+def test_running_topic_reports_on_a_stream(spark, tmp_path):
+    from eventide.operators import topics
+    from eventide.streaming.topics import read_latest, top_pages_stream, upsert_stream
+    raw = read_table(spark, str(DATA_ROOT / "sf0.01"), "raw_messages")
+    lo, hi = raw.agg(F.min("published_at"), F.max("published_at")).first()
+    src = tmp_path / "src"
+    for i in range(3):
+        a, b = lo + (hi - lo) * i / 3, lo + (hi - lo) * (i + 1) / 3
+        part = raw.filter((F.col("published_at") >= a) & ((F.col("published_at") < b) if i < 2 else F.lit(True)))
+        part.coalesce(1).write.parquet(str(src / f"p{i}"))
+    stream = directory_stream(spark, str(src) + "/*", raw.schema, max_files_per_trigger=1)
+    upsert_stream(topics.customer_running_spend(stream), str(tmp_path / "spend"), str(tmp_path / "ck1")) \
+        .awaitTermination()
+    got = read_latest(spark, str(tmp_path / "spend"), "customer_id")
+    assert sorted(map(str, spark_rows(got))) == sorted(map(str, spark_rows(topics.customer_running_spend(raw))))
+    stream = directory_stream(spark, str(src) + "/*", raw.schema, max_files_per_trigger=1)
+    top_pages_stream(stream, str(tmp_path / "top"), str(tmp_path / "ck2")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "top"))
+    assert sorted(map(str, spark_rows(got))) == sorted(map(str, spark_rows(topics.running_top_pages(raw))))
