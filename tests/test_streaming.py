@@ -120,3 +120,25 @@ def test_running_topic_reports_on_a_stream(spark, tmp_path):
     top_pages_stream(stream, str(tmp_path / "top"), str(tmp_path / "ck2")).awaitTermination()
     got = spark.read.parquet(str(tmp_path / "top"))
     assert sorted(map(str, spark_rows(got))) == sorted(map(str, spark_rows(topics.running_top_pages(raw))))
+
+
+def test_order_windows_stream_publishes_closed_windows(spark, tmp_path):
+    from eventide.operators import topics
+    from eventide.streaming.windows import order_window_stream, publish_windows
+    raw = read_table(spark, str(DATA_ROOT / "sf0.01"), "raw_messages")
+    orders = topics.decode_fields(topics.distinct_records(raw, "orders"), "orders").withColumn(
+        "t", topics.iso_timestamp(F.col("j.timestamp"))).filter(F.col("t").isNotNull()).select(*raw.columns, "t")
+    lo, hi = orders.agg(F.min("t"), F.max("t")).first()
+    src = tmp_path / "src"
+    for i in range(3):
+        a, b = lo + (hi - lo) * i / 3, lo + (hi - lo) * (i + 1) / 3
+        part = orders.filter((F.col("t") >= a) & ((F.col("t") < b) if i < 2 else F.lit(True))).drop("t")
+        part.coalesce(1).write.parquet(str(src / f"p{i}"))
+    # a far-future order closes the last window, as the stream's next records eventually would
+    closing = ('{"order_id": "close", "timestamp": "2035-01-01T00:00:00", "quantity": 1}')
+    spark.createDataFrame([("orders", 0, 10 ** 12, None, closing, hi)], raw.schema).write.parquet(str(src / "p9"))
+    stream = directory_stream(spark, str(src) + "/*", raw.schema, max_files_per_trigger=1)
+    publish_windows(order_window_stream(stream), str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    published = spark.read.schema(topics.order_windows(raw).schema).json(str(tmp_path / "out"))
+    batch = topics.order_windows(raw)
+    assert sorted(map(str, spark_rows(published))) == sorted(map(str, spark_rows(batch)))
