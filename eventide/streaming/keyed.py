@@ -107,3 +107,126 @@ def fraud_alert_stream(txns: DataFrame, large: float = 3000.0, run: int = 5, run
     return src.groupBy("account_id").applyInPandasWithState(
         step, "transaction_id string, account_id string, amount double, reason string, timestamp timestamp",
         _STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+_SESSION_STATE = ("start_time timestamp, last_activity timestamp, page_views long, pages array<string>, "
+                  "actions array<string>, action_n array<long>")
+SESSION_SCHEMA = ("session_id string, start_time timestamp, last_activity timestamp, page_views bigint, "
+                  "unique_pages bigint, action_counts map<string,bigint>")
+
+
+def session_stream(clicks: DataFrame, gap_minutes: int = 30, watermark: str = "0 seconds") -> DataFrame:
+    """Streaming sessionization per session_id: a session is emitted once ``gap`` of event time passes idle.
+
+    State holds the open session: its span, click count, distinct pages and a
+    count per action. A click more than ``gap`` after the last one closes the
+    session and starts a new one; otherwise an event-time timeout at
+    last click + gap closes it when the watermark passes.
+    """
+    gap = pd.Timedelta(minutes=gap_minutes)
+
+    def emit(key, st) -> dict:
+        start, last, views, pages, actions, counts = st
+        return {"session_id": key, "start_time": start, "last_activity": last, "page_views": views,
+                "unique_pages": len(pages), "action_counts": dict(zip(actions, counts))}
+
+    def step(key, pdfs, state: GroupState):
+        sid = key[0]
+        out = []
+        if state.hasTimedOut:
+            if state.exists:
+                out.append(emit(sid, state.get))
+                state.remove()
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in SESSION_SCHEMA.split(", ")])
+            return
+        new = _batch(pdfs, ["timestamp"])
+        st = list(state.get) if state.exists else None
+        if st is not None:
+            st = [pd.Timestamp(st[0]), pd.Timestamp(st[1]), int(st[2]), list(st[3] or []), list(st[4] or []),
+                  list(st[5] or [])]
+        for ts, page, action in zip(new["timestamp"], new["page_url"], new["event_type"]):
+            ts = pd.Timestamp(ts)
+            if st is not None and ts - st[1] > gap:
+                out.append(emit(sid, st))
+                st = None
+            if st is None:
+                st = [ts, ts, 0, [], [], []]
+            st[1] = max(st[1], ts)
+            st[2] += 1
+            if page is not None and page not in st[3]:
+                st[3].append(page)
+            if action is not None:
+                if action in st[4]:
+                    st[5][st[4].index(action)] += 1
+                else:
+                    st[4].append(action)
+                    st[5].append(1)
+        if st is not None:
+            state.update(tuple(st))
+            state.setTimeoutTimestamp(int((st[1] + gap).timestamp() * 1000) + 1)
+        yield pd.DataFrame(out, columns=[c.split()[0] for c in SESSION_SCHEMA.split(", ")])
+
+    src = (clicks.filter(F.col("timestamp").isNotNull() & F.col("session_id").isNotNull())
+           .select("session_id", "timestamp", "page_url", "event_type").withWatermark("timestamp", watermark))
+    return src.groupBy("session_id").applyInPandasWithState(step, SESSION_SCHEMA, _SESSION_STATE, "append",
+                                                            GroupStateTimeout.EventTimeTimeout)
+
+
+_ACCOUNT_STATE = "amounts array<double>, times array<timestamp>, seen long, locations array<string>, " \
+                 "merchants array<string>"
+PROFILE_SCHEMA = ("transaction_id string, account_id string, timestamp timestamp, amount double, status string, "
+                  "total_transactions bigint, avg_amount double, distinct_locations bigint, distinct_merchants bigint, "
+                  "risk_score int, risk_factors array<string>")
+
+
+def account_profile_stream(txns: DataFrame, recent: int = 50, span_minutes: int = 60) -> DataFrame:
+    """Streaming account profiles with risk scores: state is the last amounts and times and the places seen.
+
+    Per payment: count so far, mean of the last ``recent`` amounts, distinct
+    locations and non-empty merchants so far, and the risk rules of the batch
+    form (unusual amount, many locations, high frequency, failed payment).
+    """
+    span = pd.Timedelta(minutes=span_minutes)
+    cols = [c.split()[0] for c in PROFILE_SCHEMA.split(", ")]
+
+    def step(key, pdfs, state: GroupState):
+        if state.exists:
+            amounts, times, seen, locs, merchants = state.get
+            amounts, times, locs, merchants = list(amounts or []), list(times or []), list(locs or []), \
+                list(merchants or [])
+        else:
+            amounts, times, seen, locs, merchants = [], [], 0, [], []
+        new = _batch(pdfs, ["timestamp", "transaction_id"])
+        allv = pd.Series(amounts + new["amount"].astype(float).tolist(), dtype=float)
+        avg = allv.rolling(recent, min_periods=1).mean().to_numpy()[len(amounts):]
+        allt = pd.Series([pd.Timestamp(t) for t in times] + [pd.Timestamp(t) for t in new["timestamp"]])
+        back5 = allt.shift(5).to_numpy()[len(times):]
+        known_l, known_m = set(locs), set(merchants)
+        new_l = (~new["location"].isin(known_l) & ~new["location"].duplicated()).astype(int)
+        merch = new["merchant_id"].where(new["merchant_id"] != "")
+        new_m = (merch.notna() & ~merch.isin(known_m) & ~merch.duplicated()).astype(int)
+        out = new.assign(total_transactions=seen + np.arange(1, len(new) + 1),
+                         avg_amount=avg, distinct_locations=len(known_l) + new_l.cumsum(),
+                         distinct_merchants=len(known_m) + new_m.cumsum())
+        ts = pd.to_datetime(out["timestamp"])
+        rules = [("unusual_amount", 30, out["amount"].astype(float) > 3 * out["avg_amount"]),
+                 ("multiple_locations", 20, out["distinct_locations"] > 5),
+                 ("high_frequency", 25, pd.Series(pd.to_datetime(back5) > (ts - span).to_numpy(), index=out.index)),
+                 ("failed_transaction", 15, out["status"] == "failed")]
+        out["risk_score"] = sum(np.where(cond, pts, 0) for _, pts, cond in rules)
+        out["risk_factors"] = [[name for name, _, cond in rules if cond.iloc[i]] for i in range(len(out))]
+        state.update((allv.to_numpy()[-(recent - 1):].tolist(), list(allt.iloc[-5:]), seen + len(new),
+                      sorted(known_l | set(new["location"].dropna())), sorted(known_m | set(merch.dropna()))))
+        yield out[cols]
+
+    src = txns.select("transaction_id", "account_id", "timestamp", F.col("amount").cast("double").alias("amount"),
+                      "location", "merchant_id", "status")
+    return src.groupBy("account_id").applyInPandasWithState(step, PROFILE_SCHEMA, _ACCOUNT_STATE, "append",
+                                                            GroupStateTimeout.NoTimeout)
+
+
+def risk_alert_stream(txns: DataFrame, threshold: int = 50) -> DataFrame:
+    """High-risk payments of the account profile stream."""
+    return (account_profile_stream(txns).filter(F.col("risk_score") > threshold)
+            .select("transaction_id", "account_id", "amount", "risk_score", "risk_factors", "timestamp",
+                    F.lit("high_risk_transaction").alias("alert_type")))

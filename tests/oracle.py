@@ -71,3 +71,17 @@ def assert_same(spark_df, con, sql: str, ordered: bool = False, rel: float = 1e-
             else:
                 assert a == b, (g, w)
     return len(got)
+
+
+def assert_frames_close(got_df, want_df, rel: float = 1e-9) -> int:
+    """Two Spark results hold the same rows (any order), floats equal within ``rel``."""
+    got = sorted(spark_rows(got_df), key=_key)
+    want = sorted(spark_rows(want_df), key=_key)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    for g, w in zip(got, want):
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-5), (g, w)
+            else:
+                assert a == b, (g, w)
+    return len(got)

@@ -7,7 +7,7 @@ from eventide.sources.streams import directory_stream
 from eventide.sources.tables import read_table
 from eventide.streaming.rollups import maintain_rollup
 from eventide.streaming.runner import dropped_by_watermark, run_to_files
-from tests.oracle import DATA_ROOT, spark_rows
+from tests.oracle import DATA_ROOT, assert_frames_close, spark_rows
 
 
 def _write_time_ordered_files(df, folder, parts):
@@ -142,3 +142,38 @@ def test_order_windows_stream_publishes_closed_windows(spark, tmp_path):
     published = spark.read.schema(topics.order_windows(raw).schema).json(str(tmp_path / "out"))
     batch = topics.order_windows(raw)
     assert sorted(map(str, spark_rows(published))) == sorted(map(str, spark_rows(batch)))
+
+
+def test_session_stream_equals_batch_sessions(spark, tmp_path):
+    from eventide.operators import keyed
+    from eventide.streaming.keyed import session_stream
+    events = read_table(spark, str(DATA_ROOT / "sf0.001"), "web_events").filter(
+        F.col("timestamp").isNotNull() & F.col("session_id").isNotNull())
+    src = tmp_path / "src"
+    _write_time_ordered_files(events, str(src / "a"), 3)
+    # a far-future click of another session moves the watermark past every open session
+    events.limit(1).withColumn("session_id", F.lit("closing")).withColumn(
+        "timestamp", F.col("timestamp") + F.expr("INTERVAL 3650 DAYS")).write.parquet(str(src / "b" / "end"))
+    stream = directory_stream(spark, str(src) + "/*/*", events.schema, max_files_per_trigger=1)
+    run_to_files(stream, session_stream, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    want = keyed.sessionize(events)
+    assert sorted(map(str, spark_rows(got))) == sorted(map(str, spark_rows(want)))
+
+
+def test_account_profile_stream_equals_batch(spark, tmp_path):
+    from eventide.operators import keyed
+    from eventide.streaming.keyed import account_profile_stream
+    txns = read_table(spark, str(DATA_ROOT / "sf0.01"), "payments")
+    src = tmp_path / "src"
+    _write_time_ordered_files(txns, str(src), 3)
+    stream = directory_stream(spark, str(src) + "/*", txns.schema, max_files_per_trigger=1)
+    run_to_files(stream, account_profile_stream, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    cols = ["transaction_id", "account_id", "timestamp", "total_transactions", "avg_amount", "distinct_locations",
+            "distinct_merchants"]
+    want = keyed.account_profiles(txns)
+    assert_frames_close(got.select(*cols), want.select(*cols))
+    scored = keyed.risk_scores(keyed.account_history(txns)).select("transaction_id", "risk_score", "risk_factors")
+    assert sorted(map(str, spark_rows(got.select("transaction_id", "risk_score", "risk_factors")))) == \
+        sorted(map(str, spark_rows(scored)))
