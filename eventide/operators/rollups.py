@@ -258,7 +258,7 @@ TRANSACTION_RISK_HOURLY = RollupSpec(
     keys={"hour": _hour, "merchant_category": lambda: F.col("merchant_category"),
           "location": lambda: F.col("location")},
     measures=(Measure("transaction_count", "count"),
-              Measure("total_amount", "sum", lambda: F.col("amount")),
+              Measure("total_amount", "sum", lambda: F.col("amount"), "decimal(28,2)"),
               Measure("avg_amount", "mean", lambda: F.col("amount"), "decimal(22,6)"),
               Measure("avg_risk_score", "mean", lambda: F.col("risk_score").cast("double")),
               Measure("fraud_count", "sum", lambda: F.col("fraud_flag").cast("bigint")),
