@@ -286,7 +286,7 @@ def sessionize(clicks: DataFrame, gap: timedelta = timedelta(minutes=30)) -> Dat
     aggregations; the action map is built from the small second one, so no
     session's clicks are ever collected into one row.
     """
-    s = assign_sessions(clicks.select("session_id", "timestamp", "page_url", "event_type"), gap)
+    s = materialize(assign_sessions(clicks.select("session_id", "timestamp", "page_url", "event_type"), gap))
     stats = (s.groupBy("session_id", "session_start")
              .agg(F.max("timestamp").alias("last_activity"), F.count(F.lit(1)).alias("page_views"),
                   F.count_distinct("page_url").alias("unique_pages")))

@@ -292,11 +292,22 @@ FROM o WHERE message_value->>'$.user_id' IS NOT NULL GROUP BY 1
 """
 
 
+def decimal_text(value: Column) -> Column:
+    """Shortest decimal text that reads back as the same double, always with a digit after the point.
+
+    Spark writes large and small doubles in exponent form (1.0E7); those are
+    expanded through a decimal and trimmed of trailing zeros instead.
+    """
+    plain = value.cast("string")
+    expanded = F.regexp_replace(F.regexp_replace(value.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+    return F.when(plain.contains("E"), expanded).otherwise(plain)
+
+
 def sensor_alert_messages(raw: DataFrame) -> DataFrame:
     """Readable messages for sensor records flagged as alerts."""
     s = decode_fields(distinct_records(raw, "iot-sensors"), "iot-sensors").filter(F.col("j.alert"))
     message = F.concat(F.lit("ALERT: "), F.col("j.sensor_id"), F.lit(" at "), F.col("j.location"), F.lit(" - "),
-                       F.col("j.sensor_type"), F.lit(": "), F.col("j.value").cast("string"), F.lit(" "),
+                       F.col("j.sensor_type"), F.lit(": "), decimal_text(F.col("j.value")), F.lit(" "),
                        F.col("j.unit"))
     return s.select("j.sensor_id", "j.timestamp", message.alias("message"))
 
