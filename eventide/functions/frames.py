@@ -91,12 +91,13 @@ def number_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str | C
 
 def chunked_rows_window(numbered: DataFrame, keys: Sequence[str], preceding: int,
                         make_cols: Callable[[Window], Column | Sequence[Column]],
-                        chunk_rows: int = 1_000_000) -> DataFrame:
+                        chunk_rows: int = 1_000_000, reused: bool = True) -> DataFrame:
     """Evaluate ROWS window columns whose frames reach back at most ``preceding`` rows.
 
     ``make_cols`` receives a window spec ordered by ``_idx`` without a frame.
     Each chunk of ``chunk_rows`` positions runs as its own window partition,
-    with the ``preceding`` rows before it copied in as context.
+    with the ``preceding`` rows before it copied in as context. ``reused``
+    checkpoints the result for callers that read it more than once.
     """
     if preceding >= chunk_rows:
         raise ValueError("chunk_rows must exceed the frame length")
@@ -108,7 +109,8 @@ def chunked_rows_window(numbered: DataFrame, keys: Sequence[str], preceding: int
     cols = make_cols(w)
     cols = [cols] if isinstance(cols, Column) else list(cols)
     src = own.unionByName(context) if preceding > 0 else own
-    return materialize(src.select("*", *cols).filter(F.col(OWN)).drop(OWN))
+    out = src.select("*", *cols).filter(F.col(OWN)).drop(OWN)
+    return materialize(out) if reused else out
 
 
 def running_agg(numbered: DataFrame, keys: Sequence[str], specs: dict[str, tuple[Column, str]],

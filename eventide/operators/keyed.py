@@ -151,7 +151,7 @@ def fraud_alerts(txns: DataFrame, large: float = 3000.0, run: int = 5, run_total
                            _PAY_ORDER, "timestamp")
     windowed = chunked_rows_window(
         numbered, _ACCOUNT, run - 1,
-        lambda w: F.sum("amount").over(w.rowsBetween(-(run - 1), 0)).alias("_run_total"), chunk_rows)
+        lambda w: F.sum("amount").over(w.rowsBetween(-(run - 1), 0)).alias("_run_total"), chunk_rows, reused=False)
     reason = (F.when(F.col("amount") > F.lit(large), F.lit("Large amount"))
               .when((F.col(IDX) >= run - 1) & (F.col("_run_total") > F.lit(run_total)), F.lit("High frequency")))
     return (windowed.withColumn("reason", reason).filter(F.col("reason").isNotNull())
@@ -229,7 +229,8 @@ def sensor_moving_average(readings: DataFrame, n: int = 10, min_n: int = 3,
     numbered = number_rows(_valid_readings(readings), _SENSOR, ("timestamp", "value"), "timestamp")
     windowed = chunked_rows_window(
         numbered, _SENSOR, n - 1,
-        lambda w: F.avg("value").over(w.rowsBetween(-(n - 1), 0)).alias("moving_average"), chunk_rows)
+        lambda w: F.avg("value").over(w.rowsBetween(-(n - 1), 0)).alias("moving_average"), chunk_rows,
+        reused=False)
     return windowed.filter(F.col(IDX) >= min_n - 1).select("sensor_id", "timestamp", "value", "moving_average")
 
 

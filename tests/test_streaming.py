@@ -177,3 +177,18 @@ def test_account_profile_stream_equals_batch(spark, tmp_path):
     scored = keyed.risk_scores(keyed.account_history(txns)).select("transaction_id", "risk_score", "risk_factors")
     assert sorted(map(str, spark_rows(got.select("transaction_id", "risk_score", "risk_factors")))) == \
         sorted(map(str, spark_rows(scored)))
+
+
+def test_category_windows_stream_static_join(spark, tmp_path):
+    orders = read_table(spark, str(DATA_ROOT / "sf0.01"), "shop_orders")
+    catalog = read_table(spark, str(DATA_ROOT / "sf0.01"), "product_catalog")
+    src = tmp_path / "src"
+    _write_time_ordered_files(orders, str(src / "a"), 3)
+    late = orders.limit(1).withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 3650 DAYS"))
+    late.write.parquet(str(src / "b" / "end"))
+    stream = directory_stream(spark, str(src) + "/*/*", orders.schema, max_files_per_trigger=1)
+    run_to_files(stream, lambda s: windows.windowed_category_activity(s, catalog), str(tmp_path / "out"),
+                 str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    want = windows.windowed_category_activity(orders, catalog)
+    assert_frames_close(got, want)
