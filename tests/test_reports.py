@@ -57,3 +57,24 @@ CASES = [
 def test_matches_duckdb(spark, job, sql, ordered, folder):
     tables = DATA_ROOT / folder
     assert_same(job(spark, str(tables)), duck_connection(tables), sql, ordered)
+
+
+def test_fraud_score_formula(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(600.0, True, 0.5), (100.0, False, 0.2), (501.0, False, 0.4004)],
+                               "amount double, unusual boolean, base double")
+    score, flag = payments.fraud_score(F.col("amount"), F.col("unusual"), F.col("base"))
+    got = [tuple(r) for r in df.select(score, flag).collect()]
+    assert got == [(1.0, 1), (0.2, 0), (0.7, 1)]
+
+
+def test_upsert_latest_equals_recompute(spark):
+    from pyspark.sql import functions as F
+    from eventide.sources.tables import read_table
+    log = read_table(spark, str(DATA_ROOT / "odd"), "shop_orders")
+    early = log.filter(F.col("timestamp") < "2025-03-15")
+    late = log.filter(F.col("timestamp") >= "2025-03-15")
+    merged = orders.upsert_latest(orders.latest_order_state(early), late)
+    whole = orders.latest_order_state(log)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, whole.collect()))
+    assert whole.count() == log.select("order_id").distinct().count()
