@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import keyed
+from eventide.plans.publish import publish_json
 from eventide.sources.tables import read_table
 
 
@@ -13,7 +14,9 @@ def run_account_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_transaction_risk_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keyed.risk_alerts(read_table(spark, tables_dir, "payments"))
+    """High-risk payment alerts, published as JSON records to transaction-risk-alerts."""
+    return publish_json(spark, keyed.risk_alerts(read_table(spark, tables_dir, "payments")),
+                        "transaction-risk-alerts")
 
 
 def run_consumer_fraud_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,7 +24,9 @@ def run_consumer_fraud_monitor(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_sensor_anomaly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keyed.sensor_alerts(read_table(spark, tables_dir, "sensor_readings"))
+    """Sensor anomaly and rapid-change alerts, published as JSON records to sensor-anomalies."""
+    return publish_json(spark, keyed.sensor_alerts(read_table(spark, tables_dir, "sensor_readings")),
+                        "sensor-anomalies")
 
 
 def run_sensor_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,4 +42,5 @@ def run_click_session_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_click_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keyed.click_insights(read_table(spark, tables_dir, "web_events"))
+    """The open-session snapshot, published as a JSON record to click-insights."""
+    return publish_json(spark, keyed.click_insights(read_table(spark, tables_dir, "web_events")), "click-insights")

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import orders
+from eventide.plans.publish import publish_table
 from eventide.sources.tables import read_table
 
 
 def run_latest_order_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orders.latest_order_state(read_table(spark, tables_dir, "shop_orders"))
+    """Current state per order, written as the table that later batches of changes upsert into."""
+    return publish_table(spark, orders.latest_order_state(read_table(spark, tables_dir, "shop_orders")),
+                         "current_orders")
 
 
 def run_category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:

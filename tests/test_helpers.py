@@ -36,3 +36,16 @@ def test_bloom_write_round_trip(spark, tmp_path):
     df = spark.range(1000).withColumn("user_id", F.concat(F.lit("u"), F.col("id").cast("string")))
     files.write_with_bloom(df, str(tmp_path / "b"), ["user_id"])
     assert spark.read.parquet(str(tmp_path / "b")).filter(F.col("user_id") == "u42").count() == 1
+
+
+def test_published_json_reads_back_unchanged(spark):
+    from datetime import datetime
+    from decimal import Decimal
+
+    from eventide.plans.publish import publish_json
+    df = spark.createDataFrame(
+        [("a", datetime(2025, 3, 1, 1, 2, 3, 456789), Decimal("12.34"), ["x", "y"], {"k": 2}, None)],
+        "s string, t timestamp, d decimal(18,2), arr array<string>, m map<string,bigint>, n double")
+    back = publish_json(spark, df, "round-trip")
+    assert back.schema == df.schema
+    assert back.collect() == df.collect()
