@@ -141,6 +141,16 @@ FROM b GROUP BY column_name, bin, lo, w
 """
 
 
+# Numeric columns of the trip records, in table order.
+TRIP_NUMERIC_COLUMNS = ("VendorID", "passenger_count", "trip_distance", "pickup_longitude", "pickup_latitude",
+                        "dropoff_longitude", "dropoff_latitude", "payment_type", "fare_amount", "extra", "mta_tax",
+                        "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount")
+
+DESCRIBE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS stddev, "
+    f"min({c})::DOUBLE AS min_value, max({c})::DOUBLE AS max_value FROM taxi_trips" for c in TRIP_NUMERIC_COLUMNS)
+
+
 def describe_columns(df: DataFrame) -> DataFrame:
     """count, mean, sample stddev, min and max of every numeric column, as typed columns.
 

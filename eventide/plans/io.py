@@ -47,6 +47,19 @@ def run_ingest_fact_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_fact_tables(spark, tables_dir, work_dir(spark, "facts"), "initial")
 
 
+INGEST_FACT_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, strftime(\"timestamp\", '%Y-%m') AS month, count(*) AS rows_written "
+    f"FROM {name} GROUP BY 2" for name in FACT_TABLES)
+
+
+TRIP_PARTITIONED_EXPORT_SQL = """
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, pickup_longitude,
+       pickup_latitude, dropoff_longitude, dropoff_latitude, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, payment_type
+FROM taxi_trips
+"""
+
+
 def run_trip_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overwrite a Parquet copy of the trips partitioned by payment type and read it back."""
     path = f"{work_dir(spark, 'trip_export')}/trips"

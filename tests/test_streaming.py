@@ -192,3 +192,25 @@ def test_category_windows_stream_static_join(spark, tmp_path):
     got = spark.read.parquet(str(tmp_path / "out"))
     want = windows.windowed_category_activity(orders, catalog)
     assert_frames_close(got, want)
+
+
+def test_lookup_stream_rereads_the_dictionary(spark, tmp_path):
+    from eventide.streaming.lookup import lookup_stream
+    events = read_table(spark, str(DATA_ROOT / "sf0.001"), "web_events")
+    countries = read_table(spark, str(DATA_ROOT / "sf0.001"), "country_codes")
+    dict_path = str(tmp_path / "countries")
+    countries.filter(F.col("code") != "US").write.parquet(dict_path)
+    src = tmp_path / "src"
+    events.filter(F.col("timestamp") < "2025-03-15").write.parquet(str(src / "p0"))
+    def load():
+        return spark.read.parquet(dict_path)
+
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    lookup_stream(directory_stream(spark, str(src) + "/*", events.schema), load, out, ck).awaitTermination()
+    countries.write.mode("overwrite").parquet(dict_path)
+    events.filter(~(F.col("timestamp") < "2025-03-15") | F.col("timestamp").isNull()).write.parquet(str(src / "p1"))
+    lookup_stream(directory_stream(spark, str(src) + "/*", events.schema), load, out, ck).awaitTermination()
+    got = spark.read.parquet(out)
+    us = got.filter(F.col("country") == "US").groupBy("batch_id").agg(F.max("country_name").alias("n")).collect()
+    assert {r.batch_id: r.n for r in us} == {0: "", 1: countries.filter(F.col("code") == "US").first().name}
+    assert got.count() == events.count()
