@@ -338,12 +338,10 @@ def click_insights(clicks: DataFrame, as_of: datetime = DEFAULT_AS_OF, gap: time
         F.count(F.lit(1)).alias("total_sessions"),
         F.count_if(idle < F.lit(active.total_seconds())).alias("active_sessions"),
         F.coalesce(F.avg(duration), F.lit(0.0)).alias("avg_session_duration_seconds"))
-    top = (upto.filter(F.col("timestamp") >= F.lit(as_of - top_span)).groupBy("page_url")
-           .agg(F.count(F.lit(1)).alias("n")).filter(F.col("page_url").isNotNull())
-           .orderBy(F.col("n").desc(), F.col("page_url").asc()).limit(k)
-           .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("neg"), "page_url"))).alias("_top")))
-    return (summary.withColumn("_one", F.lit(1))
-            .join(top.withColumn("_one", F.lit(1)), "_one", "left")
-            .select("total_sessions", "active_sessions", "avg_session_duration_seconds",
-                    F.coalesce(F.transform("_top", lambda e: e["page_url"]),
-                               F.array().cast("array<string>")).alias("top_pages_last_hour")))
+    # The top pages are at most k rows: a distributed top-k whose result is used as a literal array.
+    top = [r.page_url for r in upto.filter((F.col("timestamp") >= F.lit(as_of - top_span))
+                                             & F.col("page_url").isNotNull())
+           .groupBy("page_url").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.col("n").desc(), F.col("page_url").asc()).limit(k).collect()]
+    return summary.select("total_sessions", "active_sessions", "avg_session_duration_seconds",
+                          F.array(*[F.lit(p) for p in top]).cast("array<string>").alias("top_pages_last_hour"))

@@ -260,14 +260,17 @@ FROM o WHERE message_value->>'$.order_status' = 'pending'
 
 
 def running_top_pages(raw: DataFrame, k: int = 5, min_clicks: int = 100) -> DataFrame:
-    """The ``k`` most clicked pages of the click topic, once ``min_clicks`` clicks have been seen."""
+    """The ``k`` most clicked pages of the click topic, once ``min_clicks`` clicks have been seen.
+
+    The click total is one scalar aggregate; the top ``k`` is a distributed
+    top-k over the per-page counts, ranked on at most ``k`` rows.
+    """
     clicks = decode_fields(distinct_records(raw, "user-clicks"), "user-clicks").filter(F.col("j.page").isNotNull())
     counts = clicks.groupBy(F.col("j.page").alias("page")).agg(F.count(F.lit(1)).alias("clicks"))
-    top = counts.orderBy(F.col("clicks").desc(), F.col("page").asc()).limit(k).withColumn("_one", F.lit(1))
-    seen = (counts.agg(F.sum("clicks").alias("_seen")).filter(F.col("_seen") >= min_clicks)
-            .select(F.lit(1).alias("_one")))
+    seen = counts.agg(F.sum("clicks")).first()[0] or 0
+    top = counts.orderBy(F.col("clicks").desc(), F.col("page").asc()).limit(k if seen >= min_clicks else 0)
     rank = F.row_number().over(Window.orderBy(F.col("clicks").desc(), F.col("page").asc()))
-    return top.join(seen, "_one").select("page", "clicks", rank.alias("rank"))
+    return top.select("page", "clicks", rank.alias("rank"))
 
 
 RUNNING_TOP_PAGES_SQL = _OBJ.format(topic="user-clicks") + """,
