@@ -10,6 +10,7 @@ State is checkpointed with the query, so a restart resumes with it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,45 @@ def _batch(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="mergesort").reset_index(drop=True)
 
 
+_ORDERED_STATE = ("values array<double>, seen long, anomalies long, last_anomaly timestamp, "
+                  "pending array<string>")
+
+
+def _ordered_by_watermark(process, order: list[str], ts_col: str = "timestamp"):
+    """Wrap a per-key step so that rows are processed in event-time order even if batches arrive out of order.
+
+    New rows wait in the key's state (as JSON text) until the watermark passes
+    them; only then can no earlier row still arrive, so they are handed to
+    ``process(key, rows_in_order, history) -> (output, history)``. An
+    event-time timeout at the earliest waiting row flushes the key when the
+    watermark moves on, even if the key gets no new rows.
+    """
+    def step(key, pdfs, state: GroupState):
+        if state.exists:
+            values, seen, anomalies, last, pending = state.get
+            history = (list(values or []), int(seen), int(anomalies), last)
+            waiting = [json.loads(p) for p in (pending or [])]
+        else:
+            history, waiting = ([], 0, 0, None), []
+        frames = [] if state.hasTimedOut else [p for p in pdfs if len(p)]
+        rows = pd.concat([pd.DataFrame(waiting)] + frames, ignore_index=True) if waiting or frames else None
+        if rows is None or rows.empty:
+            yield pd.DataFrame()
+            return
+        rows[ts_col] = pd.to_datetime(rows[ts_col])
+        watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
+        ready = rows[rows[ts_col] < watermark].sort_values(order, kind="mergesort").reset_index(drop=True)
+        held = rows[rows[ts_col] >= watermark]
+        out, history = process(key, ready, history) if len(ready) else (pd.DataFrame(), history)
+        pending = held.assign(**{ts_col: held[ts_col].map(lambda t: t.isoformat())}).to_dict("records")
+        state.update((*history, [json.dumps(r, default=str) for r in pending]))
+        if len(held):
+            state.setTimeoutTimestamp(int(held[ts_col].min().timestamp() * 1000) + 1)
+        yield out
+
+    return step
+
+
 def moving_average_stream(readings: DataFrame, n: int = 10, min_n: int = 3) -> DataFrame:
     """Streaming form of the moving average: per sensor, the mean of each value and up to n - 1 before it."""
     def step(key, pdfs, state: GroupState):
@@ -230,3 +270,49 @@ def risk_alert_stream(txns: DataFrame, threshold: int = 50) -> DataFrame:
     return (account_profile_stream(txns).filter(F.col("risk_score") > threshold)
             .select("transaction_id", "account_id", "amount", "risk_score", "risk_factors", "timestamp",
                     F.lit("high_risk_transaction").alias("alert_type")))
+
+
+def ordered_moving_average_stream(readings: DataFrame, watermark: str = "10 minutes", n: int = 10,
+                                  min_n: int = 3) -> DataFrame:
+    """Moving averages that tolerate readings arriving up to ``watermark`` out of order."""
+    cols = ["sensor_id", "timestamp", "value", "moving_average"]
+
+    def process(key, rows, history):
+        values, seen, anomalies, last = history
+        allv = np.array(values + rows["value"].tolist(), dtype=float)
+        means = pd.Series(allv).rolling(n, min_periods=1).mean().to_numpy()[len(values):]
+        pos = seen + np.arange(len(rows))
+        out = rows.assign(moving_average=means)[pos >= min_n - 1][cols]
+        return out, (allv[-(n - 1):].tolist(), seen + len(rows), anomalies, last)
+
+    src = (readings.filter(F.col("timestamp").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
+           .select("sensor_id", "timestamp", "value").withWatermark("timestamp", watermark))
+    return src.groupBy("sensor_id").applyInPandasWithState(
+        _ordered_by_watermark(process, ["timestamp", "value"]),
+        "sensor_id string, timestamp timestamp, value double, moving_average double", _ORDERED_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+def ordered_fraud_alert_stream(txns: DataFrame, watermark: str = "10 minutes", large: float = 3000.0, run: int = 5,
+                               run_total: float = 2000.0) -> DataFrame:
+    """Fraud alerts that tolerate payments arriving up to ``watermark`` out of order."""
+    cols = ["transaction_id", "account_id", "amount", "reason", "timestamp"]
+
+    def process(key, rows, history):
+        values, seen, anomalies, last = history
+        amounts = rows["amount"].astype(float)
+        allv = pd.Series(values + amounts.tolist(), dtype=float)
+        sums = allv.rolling(run, min_periods=1).sum().to_numpy()[len(values):]
+        pos = seen + np.arange(len(rows))
+        reason = np.where(amounts > large, "Large amount",
+                          np.where((pos >= run - 1) & (sums > run_total), "High frequency", None))
+        out = rows.assign(reason=reason)
+        out = out[out["reason"].notna()][cols]
+        return out, (allv.to_numpy()[-(run - 1):].tolist(), seen + len(rows), anomalies, last)
+
+    src = (txns.select("transaction_id", "account_id", F.col("amount").cast("double").alias("amount"), "timestamp")
+           .withWatermark("timestamp", watermark))
+    return src.groupBy("account_id").applyInPandasWithState(
+        _ordered_by_watermark(process, ["timestamp", "transaction_id"]),
+        "transaction_id string, account_id string, amount double, reason string, timestamp timestamp",
+        _ORDERED_STATE, "append", GroupStateTimeout.EventTimeTimeout)
