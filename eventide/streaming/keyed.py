@@ -37,7 +37,13 @@ _ORDERED_STATE = ("values array<double>, seen long, anomalies long, last_anomaly
                   "pending array<string>")
 
 
-def _ordered_by_watermark(process, order: list[str], ts_col: str = "timestamp"):
+def _load_history(stored: tuple) -> tuple:
+    values, seen, anomalies, last = stored
+    return list(values or []), int(seen), int(anomalies), last
+
+
+def _ordered_by_watermark(process, order: list[str], ts_col: str = "timestamp", initial: tuple = ([], 0, 0, None),
+                          load=None):
     """Wrap a per-key step so that rows are processed in event-time order even if batches arrive out of order.
 
     New rows wait in the key's state (as JSON text) until the watermark passes
@@ -48,11 +54,11 @@ def _ordered_by_watermark(process, order: list[str], ts_col: str = "timestamp"):
     """
     def step(key, pdfs, state: GroupState):
         if state.exists:
-            values, seen, anomalies, last, pending = state.get
-            history = (list(values or []), int(seen), int(anomalies), last)
-            waiting = [json.loads(p) for p in (pending or [])]
+            stored = tuple(state.get)
+            history = (load or _load_history)(stored[:-1])
+            waiting = [json.loads(p) for p in (stored[-1] or [])]
         else:
-            history, waiting = ([], 0, 0, None), []
+            history, waiting = initial, []
         frames = [] if state.hasTimedOut else [p for p in pdfs if len(p)]
         rows = pd.concat([pd.DataFrame(waiting)] + frames, ignore_index=True) if waiting or frames else None
         if rows is None or rows.empty:
@@ -316,3 +322,40 @@ def ordered_fraud_alert_stream(txns: DataFrame, watermark: str = "10 minutes", l
         _ordered_by_watermark(process, ["timestamp", "transaction_id"]),
         "transaction_id string, account_id string, amount double, reason string, timestamp timestamp",
         _ORDERED_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def ordered_sensor_alert_stream(readings: DataFrame, watermark: str = "10 minutes", n: int = 20, min_n: int = 10,
+                                z: float = 3.0, jump: float = 10.0) -> DataFrame:
+    """Z-score and rapid-change alerts that tolerate readings arriving up to ``watermark`` out of order."""
+    schema = ("sensor_id string, location string, sensor_type string, alert_type string, timestamp timestamp, "
+              "value double, baseline_mean double, baseline_std double, deviation double, previous_value double")
+    cols = [c.split()[0] for c in schema.split(", ")]
+
+    def process(key, rows, history):
+        values, seen, anomalies, last = history
+        allv = pd.Series(values + rows["value"].tolist(), dtype=float)
+        roll = allv.rolling(n, min_periods=1)
+        mean = roll.mean().to_numpy()[len(values):]
+        sd = roll.std(ddof=1).to_numpy()[len(values):]
+        count = roll.count().to_numpy()[len(values):]
+        prev = allv.shift(1).to_numpy()[len(values):]
+        v = rows["value"].to_numpy()
+        dev = np.abs(v - mean)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            stat = (count >= min_n) & (sd > 0) & (dev > z * sd)
+            rapid = np.abs(v - prev) > jump
+        base = rows[["sensor_id", "location", "sensor_type", "timestamp", "value"]]
+        st = base[stat].assign(alert_type="statistical_anomaly", baseline_mean=mean[stat], baseline_std=sd[stat],
+                               deviation=(dev / sd)[stat], previous_value=np.nan)
+        rc = base[rapid].assign(alert_type="rapid_change", baseline_mean=np.nan, baseline_std=np.nan,
+                                deviation=np.nan, previous_value=prev[rapid])
+        flagged = rows["timestamp"][stat]
+        history = (allv.to_numpy()[-(n - 1):].tolist(), seen + len(rows), anomalies + int(stat.sum()),
+                   flagged.max() if len(flagged) else last)
+        return pd.concat([st, rc], ignore_index=True)[cols], history
+
+    src = (readings.filter(F.col("timestamp").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
+           .select("sensor_id", "location", "sensor_type", "timestamp", "value").withWatermark("timestamp", watermark))
+    return src.groupBy("sensor_id").applyInPandasWithState(
+        _ordered_by_watermark(process, ["timestamp", "value"]), schema, _ORDERED_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)

@@ -219,16 +219,19 @@ def test_lookup_stream_rereads_the_dictionary(spark, tmp_path):
 def test_ordered_state_streams_handle_shuffled_batches(spark, tmp_path):
     """Files hold shuffled time ranges (each within the watermark delay of the next); results equal batch."""
     from eventide.operators import keyed
-    from eventide.streaming.keyed import ordered_fraud_alert_stream, ordered_moving_average_stream
+    from eventide.streaming.keyed import (ordered_fraud_alert_stream, ordered_moving_average_stream,
+                                          ordered_sensor_alert_stream)
     for table, stream_op, batch_op, casts in (
             ("sensor_readings", ordered_moving_average_stream, keyed.sensor_moving_average, ()),
+            ("sensor_readings", ordered_sensor_alert_stream, keyed.sensor_alerts, ()),
             ("payments", ordered_fraud_alert_stream, keyed.fraud_alerts, ("amount",))):
         df = read_table(spark, str(DATA_ROOT / "sf0.001"), table).filter(F.col("timestamp").isNotNull())
         lo = df.agg(F.min("timestamp")).first()[0]
         # one-day slices written in the order 1, 0, 3, 2, 5, 4, ... so batches arrive out of order
         sliced = df.withColumn("_s", F.floor((F.unix_seconds("timestamp") - F.lit(int(lo.timestamp()))) / 86400))
         n = sliced.agg(F.max("_s")).first()[0] + 1
-        src = tmp_path / table / "src"
+        base = tmp_path / f"{table}-{stream_op.__name__}"
+        src = base / "src"
         order = [i ^ 1 for i in range(n + (n % 2))]
         for k, i in enumerate(order):
             sliced.filter(F.col("_s") == i).drop("_s").coalesce(1).write.parquet(str(src / f"f{k:05d}"))
@@ -237,7 +240,7 @@ def test_ordered_state_streams_handle_shuffled_batches(spark, tmp_path):
             closing.withColumn("account_id", F.lit("closing-key"))
         closing.write.parquet(str(src / "f99999"))
         stream = directory_stream(spark, str(src) + "/*", df.schema, max_files_per_trigger=1)
-        out, ck = str(tmp_path / table / "out"), str(tmp_path / table / "ck")
+        out, ck = str(base / "out"), str(base / "ck")
         run_to_files(stream, lambda s: stream_op(s, watermark="3 days"), out, ck).awaitTermination()
         key = "sensor_id" if table == "sensor_readings" else "account_id"
         got = spark.read.parquet(out).filter(F.col(key) != "closing-key")
