@@ -1,7 +1,7 @@
 """Session setup and shared scratch locations.
 
 All time logic runs in UTC: hour and day buckets, ``yyyy-MM`` months and the
-``as_of`` reference instant are UTC by definition, so loaders pin the session
+``as_of`` instant of a report are UTC by definition, so loaders pin the session
 time zone before building any plan.
 """
 
@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-# Reference instant of the reports when the caller gives none.
+# The instant reports are computed at when the caller gives none.
 DEFAULT_AS_OF = datetime(2025, 3, 31, 0, 0, 0, tzinfo=timezone.utc)
 
 
