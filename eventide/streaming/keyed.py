@@ -225,35 +225,23 @@ PROFILE_SCHEMA = ("transaction_id string, account_id string, timestamp timestamp
                   "risk_score int, risk_factors array<string>")
 
 
-def account_profile_stream(txns: DataFrame, recent: int = 50, span_minutes: int = 60) -> DataFrame:
-    """Streaming account profiles with risk scores: state is the last amounts and times and the places seen.
-
-    Per payment: count so far, mean of the last ``recent`` amounts, distinct
-    locations and non-empty merchants so far, and the risk rules of the batch
-    form (unusual amount, many locations, high frequency, failed payment).
-    """
-    span = pd.Timedelta(minutes=span_minutes)
+def _profile_process(recent: int, span: pd.Timedelta):
+    """Per-key step of the account profiles: rows in time order plus the stored history in, profiles out."""
     cols = [c.split()[0] for c in PROFILE_SCHEMA.split(", ")]
 
-    def step(key, pdfs, state: GroupState):
-        if state.exists:
-            amounts, times, seen, locs, merchants = state.get
-            amounts, times, locs, merchants = list(amounts or []), list(times or []), list(locs or []), \
-                list(merchants or [])
-        else:
-            amounts, times, seen, locs, merchants = [], [], 0, [], []
-        new = _batch(pdfs, ["timestamp", "transaction_id"])
-        allv = pd.Series(amounts + new["amount"].astype(float).tolist(), dtype=float)
+    def process(key, rows, history):
+        amounts, times, seen, locs, merchants = history
+        allv = pd.Series(amounts + rows["amount"].astype(float).tolist(), dtype=float)
         avg = allv.rolling(recent, min_periods=1).mean().to_numpy()[len(amounts):]
-        allt = pd.Series([pd.Timestamp(t) for t in times] + [pd.Timestamp(t) for t in new["timestamp"]])
+        allt = pd.Series([pd.Timestamp(t) for t in times] + [pd.Timestamp(t) for t in rows["timestamp"]])
         back5 = allt.shift(5).to_numpy()[len(times):]
         known_l, known_m = set(locs), set(merchants)
-        new_l = (~new["location"].isin(known_l) & ~new["location"].duplicated()).astype(int)
-        merch = new["merchant_id"].where(new["merchant_id"] != "")
+        new_l = (~rows["location"].isin(known_l) & ~rows["location"].duplicated()).astype(int)
+        merch = rows["merchant_id"].where(rows["merchant_id"] != "")
         new_m = (merch.notna() & ~merch.isin(known_m) & ~merch.duplicated()).astype(int)
-        out = new.assign(total_transactions=seen + np.arange(1, len(new) + 1),
-                         avg_amount=avg, distinct_locations=len(known_l) + new_l.cumsum(),
-                         distinct_merchants=len(known_m) + new_m.cumsum())
+        out = rows.assign(total_transactions=seen + np.arange(1, len(rows) + 1),
+                          avg_amount=avg, distinct_locations=len(known_l) + new_l.cumsum(),
+                          distinct_merchants=len(known_m) + new_m.cumsum())
         ts = pd.to_datetime(out["timestamp"])
         rules = [("unusual_amount", 30, out["amount"].astype(float) > 3 * out["avg_amount"]),
                  ("multiple_locations", 20, out["distinct_locations"] > 5),
@@ -261,14 +249,51 @@ def account_profile_stream(txns: DataFrame, recent: int = 50, span_minutes: int
                  ("failed_transaction", 15, out["status"] == "failed")]
         out["risk_score"] = sum(np.where(cond, pts, 0) for _, pts, cond in rules)
         out["risk_factors"] = [[name for name, _, cond in rules if cond.iloc[i]] for i in range(len(out))]
-        state.update((allv.to_numpy()[-(recent - 1):].tolist(), list(allt.iloc[-5:]), seen + len(new),
-                      sorted(known_l | set(new["location"].dropna())), sorted(known_m | set(merch.dropna()))))
-        yield out[cols]
-
-    src = txns.select("transaction_id", "account_id", "timestamp", F.col("amount").cast("double").alias("amount"),
-                      "location", "merchant_id", "status")
-    return src.groupBy("account_id").applyInPandasWithState(step, PROFILE_SCHEMA, _ACCOUNT_STATE, "append",
-                                                            GroupStateTimeout.NoTimeout)
+        history = (allv.to_numpy()[-(recent - 1):].tolist(), list(allt.iloc[-5:]), seen + len(rows),
+                   sorted(known_l | set(rows["location"].dropna())), sorted(known_m | set(merch.dropna())))
+        return out[cols], history
+
+    return process
+
+
+def _load_profile(stored: tuple) -> tuple:
+    amounts, times, seen, locs, merchants = stored
+    return list(amounts or []), list(times or []), int(seen), list(locs or []), list(merchants or [])
+
+
+def _profile_source(txns: DataFrame) -> DataFrame:
+    return txns.select("transaction_id", "account_id", "timestamp", F.col("amount").cast("double").alias("amount"),
+                       "location", "merchant_id", "status")
+
+
+def account_profile_stream(txns: DataFrame, recent: int = 50, span_minutes: int = 60) -> DataFrame:
+    """Streaming account profiles with risk scores: state is the last amounts and times and the places seen.
+
+    Per payment: count so far, mean of the last ``recent`` amounts, distinct
+    locations and non-empty merchants so far, and the risk rules of the batch
+    form (unusual amount, many locations, high frequency, failed payment).
+    """
+    process = _profile_process(recent, pd.Timedelta(minutes=span_minutes))
+
+    def step(key, pdfs, state: GroupState):
+        history = _load_profile(tuple(state.get)) if state.exists else ([], [], 0, [], [])
+        out, history = process(key, _batch(pdfs, ["timestamp", "transaction_id"]), history)
+        state.update(history)
+        yield out
+
+    return _profile_source(txns).groupBy("account_id").applyInPandasWithState(
+        step, PROFILE_SCHEMA, _ACCOUNT_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def ordered_account_profile_stream(txns: DataFrame, watermark: str = "10 minutes", recent: int = 50,
+                                   span_minutes: int = 60) -> DataFrame:
+    """Account profiles that tolerate payments arriving up to ``watermark`` out of order."""
+    step = _ordered_by_watermark(_profile_process(recent, pd.Timedelta(minutes=span_minutes)),
+                                 ["timestamp", "transaction_id"], initial=([], [], 0, [], []), load=_load_profile)
+    src = _profile_source(txns).withWatermark("timestamp", watermark)
+    return src.groupBy("account_id").applyInPandasWithState(
+        step, PROFILE_SCHEMA, _ACCOUNT_STATE + ", pending array<string>", "append",
+        GroupStateTimeout.EventTimeTimeout)
 
 
 def risk_alert_stream(txns: DataFrame, threshold: int = 50) -> DataFrame:

@@ -216,15 +216,22 @@ def test_lookup_stream_rereads_the_dictionary(spark, tmp_path):
     assert got.count() == events.count()
 
 
+def keyed_profiles(txns):
+    """Batch account profiles with risk scores, in the columns of the profile stream."""
+    from eventide.operators import keyed
+    return keyed.risk_scores(keyed.account_history(txns))
+
+
 def test_ordered_state_streams_handle_shuffled_batches(spark, tmp_path):
     """Files hold shuffled time ranges (each within the watermark delay of the next); results equal batch."""
     from eventide.operators import keyed
-    from eventide.streaming.keyed import (ordered_fraud_alert_stream, ordered_moving_average_stream,
-                                          ordered_sensor_alert_stream)
+    from eventide.streaming.keyed import (ordered_account_profile_stream, ordered_fraud_alert_stream,
+                                          ordered_moving_average_stream, ordered_sensor_alert_stream)
     for table, stream_op, batch_op, casts in (
             ("sensor_readings", ordered_moving_average_stream, keyed.sensor_moving_average, ()),
             ("sensor_readings", ordered_sensor_alert_stream, keyed.sensor_alerts, ()),
-            ("payments", ordered_fraud_alert_stream, keyed.fraud_alerts, ("amount",))):
+            ("payments", ordered_fraud_alert_stream, keyed.fraud_alerts, ("amount",)),
+            ("payments", ordered_account_profile_stream, keyed_profiles, ("amount",))):
         df = read_table(spark, str(DATA_ROOT / "sf0.001"), table).filter(F.col("timestamp").isNotNull())
         lo = df.agg(F.min("timestamp")).first()[0]
         # one-day slices written in the order 1, 0, 3, 2, 5, 4, ... so batches arrive out of order
