@@ -255,3 +255,24 @@ def test_ordered_state_streams_handle_shuffled_batches(spark, tmp_path):
         for c in casts:
             want = want.withColumn(c, F.col(c).cast("double"))
         assert_frames_close(got, want.select(*got.columns))
+
+
+def test_ordered_session_stream_with_shuffled_days(spark, tmp_path):
+    from eventide.operators import keyed
+    from eventide.streaming.keyed import ordered_session_stream
+    events = read_table(spark, str(DATA_ROOT / "sf0.001"), "web_events").filter(
+        F.col("timestamp").isNotNull() & F.col("session_id").isNotNull())
+    lo = events.agg(F.min("timestamp")).first()[0]
+    sliced = events.withColumn("_s", F.floor((F.unix_seconds("timestamp") - F.lit(int(lo.timestamp()))) / 86400))
+    n = sliced.agg(F.max("_s")).first()[0] + 1
+    src = tmp_path / "src"
+    for k, i in enumerate([i ^ 1 for i in range(n + (n % 2))]):
+        sliced.filter(F.col("_s") == i).drop("_s").coalesce(1).write.parquet(str(src / f"f{k:05d}"))
+    # a far-future click of another session moves the watermark past every open session
+    events.limit(1).withColumn("session_id", F.lit("closing")).withColumn(
+        "timestamp", F.col("timestamp") + F.expr("INTERVAL 3650 DAYS")).write.parquet(str(src / "f99999"))
+    stream = directory_stream(spark, str(src) + "/*", events.schema, max_files_per_trigger=1)
+    run_to_files(stream, lambda s: ordered_session_stream(s, watermark="3 days"), str(tmp_path / "out"),
+                 str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(map(str, spark_rows(got))) == sorted(map(str, spark_rows(keyed.sessionize(events))))
