@@ -1,5 +1,7 @@
 """Structured Streaming runs: windows over time-ordered files with a restart, and rollup maintenance."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from eventide.operators import rollups, windows
@@ -276,3 +278,22 @@ def test_ordered_session_stream_with_shuffled_days(spark, tmp_path):
                  str(tmp_path / "ck")).awaitTermination()
     got = spark.read.parquet(str(tmp_path / "out"))
     assert sorted(map(str, spark_rows(got))) == sorted(map(str, spark_rows(keyed.sessionize(events))))
+
+
+def test_watermark_drops_late_rows_and_reports_them(spark, tmp_path):
+    # made-up events: a minute of clicks, an on-time view, then a click 5 minutes behind the watermark
+    rows_a = [(f"2025-03-01 12:00:{s:02d}", "click") for s in range(0, 60, 5)]
+    rows_b = [("2025-03-01 12:01:30", "view")]
+    rows_c = [("2025-03-01 11:55:00", "click")]
+    schema = "timestamp timestamp, event_type string"
+    src = tmp_path / "src"
+    for i, rows in enumerate((rows_a, rows_b, rows_c)):
+        spark.createDataFrame([(datetime.fromisoformat(t), e) for t, e in rows], schema).coalesce(1) \
+            .write.parquet(str(src / f"p{i}"))
+    stream = directory_stream(spark, str(src) + "/*", schema, max_files_per_trigger=1)
+    q = run_to_files(stream, windows.windowed_event_counts, str(tmp_path / "out"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    assert dropped_by_watermark(q) == 1
+    got = {(r.window_start.isoformat(), r.event_type): r.event_count for r in spark.read.parquet(str(tmp_path / "out"))
+           .collect()}
+    assert got == {("2025-03-01T12:00:00", "click"): 6, ("2025-03-01T12:00:30", "click"): 6}
