@@ -9,12 +9,12 @@ and copy into every slice just the rows its frames reach back to:
   slice when it lies within ``span`` of that slice's start.
 * ``number_rows`` and ``chunked_rows_window``: ROWS frames that reach back at
   most ``preceding`` rows. Rows get their exact 0-based position within the key
-  (per-day counts, a running offset over the small (key, day) table, and a
-  row number within the day); chunks of ``chunk_rows`` positions are then
+  (per-hour counts, a running offset over the small (key, hour) table, and a
+  row number within the hour); chunks of ``chunk_rows`` positions are then
   processed in parallel, each with the ``preceding`` rows before it as context.
 * ``running_agg``: unbounded running sums and maxima by chunk totals plus a
-  within-chunk running value; ``running_sum_by_time`` does the same for RANGE
-  frames by (key, day).
+  within-chunk running value; ``running_agg_by_time`` does the same for RANGE
+  frames by (key, time slice).
 
 All results are exact; nothing is sampled or capped.
 """
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from eventide.session import checkpoint_root
 
-_DAY_US = 86_400_000_000
 IDX = "_idx"
 CHUNK = "_chunk"
 OWN = "_own"
@@ -70,14 +69,17 @@ def time_sliced_window(df: DataFrame, keys: Sequence[str], ts_col: str, span: ti
             .filter(F.col(OWN)).drop("_slice", OWN))
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str | Column], ts_col: str) -> DataFrame:
+def number_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str | Column], ts_col: str,
+                bucket: timedelta = timedelta(hours=1)) -> DataFrame:
     """Add ``_idx``, the exact 0-based position of each row within its key.
 
     Positions follow ``order_cols`` (which must start with the time column).
-    The work is split by (key, UTC day): only the per-(key, day) counts, a
-    table far smaller than the data, need a per-key running sum.
+    The work is split by (key, time bucket): only the per-(key, bucket)
+    counts, a table far smaller than the data, need a per-key running sum,
+    and rows are numbered within each bucket, so a hot key is spread over as
+    many tasks as it has busy buckets.
     """
-    day = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(_DAY_US))
+    day = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(int(bucket.total_seconds() * 1_000_000)))
     with_day = df.withColumn("_day", day)
     counts = with_day.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(*keys, "_day", F.coalesce(
@@ -145,7 +147,7 @@ def running_agg(numbered: DataFrame, keys: Sequence[str], specs: dict[str, tuple
 
 
 def running_agg_by_time(df: DataFrame, keys: Sequence[str], ts_col: str, specs: dict[str, tuple[Column, str]],
-                        strict: bool = False, slice_width: timedelta = timedelta(days=1)) -> DataFrame:
+                        strict: bool = False, slice_width: timedelta = timedelta(hours=1)) -> DataFrame:
     """Add running ``sum`` or ``max`` columns over the key's rows at or before this row's time.
 
     Rows at the same instant are peers and share one value (a RANGE frame);
