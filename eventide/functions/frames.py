@@ -79,16 +79,16 @@ def number_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str | C
     and rows are numbered within each bucket, so a hot key is spread over as
     many tasks as it has busy buckets.
     """
-    day = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(int(bucket.total_seconds() * 1_000_000)))
-    with_day = df.withColumn("_day", day)
-    counts = with_day.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(*keys, "_day", F.coalesce(
-        F.sum("_n").over(Window.partitionBy(*keys).orderBy("_day")
+    bucket_id = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(int(bucket.total_seconds() * 1_000_000)))
+    with_bucket = df.withColumn("_bucket", bucket_id)
+    counts = with_bucket.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(*keys, "_bucket", F.coalesce(
+        F.sum("_n").over(Window.partitionBy(*keys).orderBy("_bucket")
                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*keys, "_day").orderBy(*order_cols)
-    return materialize(with_day.join(offsets, [*keys, "_day"])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
+    return materialize(with_bucket.join(offsets, [*keys, "_bucket"])
                        .withColumn(IDX, F.col("_offset") + F.row_number().over(within) - 1)
-                       .drop("_day", "_offset"))
+                       .drop("_bucket", "_offset"))
 
 
 def chunked_rows_window(numbered: DataFrame, keys: Sequence[str], preceding: int,
