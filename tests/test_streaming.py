@@ -225,7 +225,7 @@ def keyed_profiles(txns):
 
 
 def test_ordered_state_streams_handle_shuffled_batches(spark, tmp_path):
-    """Files hold shuffled time ranges (each within the watermark delay of the next); results equal batch."""
+    """Files hold shuffled two-day ranges (within the 5-day watermark delay); results equal batch."""
     from eventide.operators import keyed
     from eventide.streaming.keyed import (ordered_account_profile_stream, ordered_fraud_alert_stream,
                                           ordered_moving_average_stream, ordered_sensor_alert_stream)
@@ -236,8 +236,8 @@ def test_ordered_state_streams_handle_shuffled_batches(spark, tmp_path):
             ("payments", ordered_account_profile_stream, keyed_profiles, ("amount",))):
         df = read_table(spark, str(DATA_ROOT / "sf0.001"), table).filter(F.col("timestamp").isNotNull())
         lo = df.agg(F.min("timestamp")).first()[0]
-        # one-day slices written in the order 1, 0, 3, 2, 5, 4, ... so batches arrive out of order
-        sliced = df.withColumn("_s", F.floor((F.unix_seconds("timestamp") - F.lit(int(lo.timestamp()))) / 86400))
+        # two-day slices written in the order 1, 0, 3, 2, 5, 4, ... so batches arrive out of order
+        sliced = df.withColumn("_s", F.floor((F.unix_seconds("timestamp") - F.lit(int(lo.timestamp()))) / 172800))
         n = sliced.agg(F.max("_s")).first()[0] + 1
         base = tmp_path / f"{table}-{stream_op.__name__}"
         src = base / "src"
@@ -250,7 +250,7 @@ def test_ordered_state_streams_handle_shuffled_batches(spark, tmp_path):
         closing.write.parquet(str(src / "f99999"))
         stream = directory_stream(spark, str(src) + "/*", df.schema, max_files_per_trigger=1)
         out, ck = str(base / "out"), str(base / "ck")
-        run_to_files(stream, lambda s: stream_op(s, watermark="3 days"), out, ck).awaitTermination()
+        run_to_files(stream, lambda s: stream_op(s, watermark="5 days"), out, ck).awaitTermination()
         key = "sensor_id" if table == "sensor_readings" else "account_id"
         got = spark.read.parquet(out).filter(F.col(key) != "closing-key")
         want = batch_op(df)
