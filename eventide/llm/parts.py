@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import Any
 
 _SPACES = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
-# Parts that a worker process remembers before it starts afresh.
+# Parts that a worker process remembers before it forgets the half that it met last: frequent parts come early.
 REMEMBERED = 500_000
 
 
@@ -40,7 +41,8 @@ class Parts:
     def values(self, texts: list[str]) -> Iterator[list[Any]]:
         """The values of each text's parts, in order."""
         if len(self.plain) + len(self.spaced) > REMEMBERED + len(self.frequent):
-            self.plain, self.spaced = {}, dict(self.frequent)
+            self.plain = {}
+            self.spaced = dict(islice(self.spaced.items(), len(self.frequent) + REMEMBERED // 2))
         parts = [cut(text) for text in texts]
         new_plain = list({p for plain, _ in parts for p in plain if p not in self.plain})
         new_spaced = list(set().union(*(set(spaced).difference(self.spaced) for _, spaced in parts)))

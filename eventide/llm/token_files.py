@@ -109,6 +109,41 @@ class TokenReader:
         return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
 
+# The memory of the job that a worker process serves.
+_parts: dict[str, Parts] = {}
+
+
+class PartEncoder:
+    """Encodes many parts of texts in one call of the library, which costs far less than a call for each.
+
+    Only the first token of a part behind a space starts with a space, so the parts' ids can be told apart.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+
+    def encode(self, parts: list[str]) -> list[bytes]:
+        joined = [k for k, part in enumerate(parts) if part.startswith(" ") and part.count(" ") == 1]
+        ids = np.array(self._call(["".join([parts[k] for k in joined])])[0], "<u4")
+        starts = np.flatnonzero(self.opens[ids]) * 4
+        if len(starts) != len(joined):
+            joined, starts = [], starts[:0]
+        raw, found = ids.tobytes(), [b""] * len(parts)
+        for k, start, end in zip(joined, starts.tolist(), [*starts[1:].tolist(), len(raw)]):
+            found[k] = raw[start:end]
+        single = sorted(set(range(len(parts))).difference(joined))
+        for k, own in zip(single, self._call([parts[k] for k in single])):
+            found[k] = np.array(own, "<u4").tobytes()
+        return found
+
+    def _call(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int = 0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode each text, append ``end_id`` and write all ids in ascending order of ``doc_id``.
 
@@ -124,13 +159,14 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"), F.xxhash64(f"`{text}`").alias("tie"))
     # A shuffle partition makes a file.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name_of_job = uuid.uuid4().hex
     ordered = rows.repartitionByRange(parts, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known = Parts(lambda new: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+        if name_of_job not in _parts:
+            _parts.clear()
+            _parts[name_of_job] = Parts(PartEncoder(shared.value).encode)
+        known = _parts[name_of_job]
         end = np.array([end_id], "<u4").tobytes()
         part = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
