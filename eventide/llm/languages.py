@@ -28,7 +28,7 @@ ORDER = 4
 DISCOUNT = 0.75
 UNKNOWN = "und"
 # A text may stray this many times as far from its language's mean cross-entropy as any known text does.
-TOLERANCE = 1.25
+TOLERANCE = 3.0
 
 _letters: list[np.ndarray] = []
 
