@@ -146,14 +146,14 @@ FROM r WHERE (CASE WHEN r1 THEN 30 ELSE 0 END + CASE WHEN r2 THEN 20 ELSE 0 END
 def fraud_alerts(txns: DataFrame, large: float = 3000.0, run: int = 5, run_total: float = 2000.0,
                  chunk_rows: int = 1_000_000) -> DataFrame:
     """'Large amount' above ``large``; otherwise 'High frequency' when this payment ends a run of
-    ``run`` payments summing to more than ``run_total`` (from the account's ``run``-th payment on)."""
+    ``run`` payments summing to more than ``run_total`` and ``run`` payments came before it."""
     numbered = number_rows(txns.select("transaction_id", "account_id", "timestamp", "amount"), _ACCOUNT,
                            _PAY_ORDER, "timestamp")
     windowed = chunked_rows_window(
         numbered, _ACCOUNT, run - 1,
         lambda w: F.sum("amount").over(w.rowsBetween(-(run - 1), 0)).alias("_run_total"), chunk_rows, reused=False)
     reason = (F.when(F.col("amount") > F.lit(large), F.lit("Large amount"))
-              .when((F.col(IDX) >= run - 1) & (F.col("_run_total") > F.lit(run_total)), F.lit("High frequency")))
+              .when((F.col(IDX) >= run) & (F.col("_run_total") > F.lit(run_total)), F.lit("High frequency")))
     return (windowed.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("transaction_id", "account_id", "amount", "reason", "timestamp"))
 
@@ -164,7 +164,7 @@ WITH o AS (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY "timest
                                     ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS run_total
            FROM payments),
 r AS (SELECT *, CASE WHEN amount > 3000 THEN 'Large amount'
-                     WHEN pos >= 5 AND run_total > 2000 THEN 'High frequency' END AS reason FROM o)
+                     WHEN pos >= 6 AND run_total > 2000 THEN 'High frequency' END AS reason FROM o)
 SELECT transaction_id, account_id, amount, reason, "timestamp" FROM r WHERE reason IS NOT NULL
 """
 

@@ -141,10 +141,10 @@ def fraud_alert_stream(txns: DataFrame, large: float = 3000.0, run: int = 5, run
         new = _batch(pdfs, ["timestamp", "transaction_id"])
         amounts = new["amount"].astype(float)
         allv = pd.Series(values + amounts.tolist(), dtype=float)
-        sums = allv.rolling(run, min_periods=1).sum().to_numpy()[len(values):]
+        sums = (allv * 100).round().rolling(run, min_periods=1).sum().to_numpy()[len(values):]  # whole cents
         pos = seen + np.arange(len(new))
         reason = np.where(amounts > large, "Large amount",
-                          np.where((pos >= run - 1) & (sums > run_total), "High frequency", None))
+                          np.where((pos >= run) & (sums > round(run_total * 100)), "High frequency", None))
         out = new.assign(reason=reason)
         state.update((allv.to_numpy()[-(run - 1):].tolist(), seen + len(new), anomalies, last))
         yield out[out["reason"].notna()][["transaction_id", "account_id", "amount", "reason", "timestamp"]]
@@ -333,10 +333,10 @@ def ordered_fraud_alert_stream(txns: DataFrame, watermark: str = "10 minutes", l
         values, seen, anomalies, last = history
         amounts = rows["amount"].astype(float)
         allv = pd.Series(values + amounts.tolist(), dtype=float)
-        sums = allv.rolling(run, min_periods=1).sum().to_numpy()[len(values):]
+        sums = (allv * 100).round().rolling(run, min_periods=1).sum().to_numpy()[len(values):]  # whole cents
         pos = seen + np.arange(len(rows))
         reason = np.where(amounts > large, "Large amount",
-                          np.where((pos >= run - 1) & (sums > run_total), "High frequency", None))
+                          np.where((pos >= run) & (sums > round(run_total * 100)), "High frequency", None))
         out = rows.assign(reason=reason)
         out = out[out["reason"].notna()][cols]
         return out, (allv.to_numpy()[-(run - 1):].tolist(), seen + len(rows), anomalies, last)
