@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,7 +121,9 @@ def backfill(spark: SparkSession, history: DataFrame, path: str, start: datetime
     use_utc(spark)
     in_range = (F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end))
     incoming = history.filter(in_range).withColumn("month", month_label(ts_col))
-    months = [r.month for r in incoming.select("month").distinct().collect()]
+    # A month of the range without new rows loses its old ones too.
+    last = end - timedelta(microseconds=1)
+    months = [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in range(start.year * 12 + start.month - 1, last.year * 12 + last.month)]
     if not months:
         return
     live = spark.read.parquet(path).filter(F.col("month").isin(months))
@@ -129,8 +131,12 @@ def backfill(spark: SparkSession, history: DataFrame, path: str, start: datetime
     staged_path = f"{staging_root}/{uuid.uuid4().hex}"
     (kept.unionByName(incoming.select(*kept.columns)).write.mode("overwrite").partitionBy("month")
      .parquet(staged_path))
-    (spark.read.parquet(staged_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
+    staged = spark.read.schema(kept.schema).parquet(staged_path)
+    emptied = live.select("month").distinct().exceptAll(staged.select("month").distinct()).collect()
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    # Dynamic overwrite leaves a month alone that has no rows now.
+    for row in emptied:
+        spark.createDataFrame([], kept.drop("month").schema).write.mode("overwrite").parquet(f"{path}/month={row.month}")
 
 
 def write_with_bloom(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite") -> None:
