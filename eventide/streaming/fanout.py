@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.conform import FEEDS
 from eventide.sources import files
+from eventide.streaming.ingest import unseen_records
 
 
 def topic_records(df: DataFrame, key: str | None) -> DataFrame:
@@ -24,12 +25,12 @@ def write_snapshot(df: DataFrame, root: str, stamp: str) -> None:
 
 
 def deliver_batch(batch: DataFrame, batch_id: int, topic_root: str, table_root: str, snapshot_root: str) -> None:
-    """Conform one batch of topic records and write every feed to its three sinks.
+    """Conform one batch's new topic records and write every feed to its three sinks.
 
     Every write is keyed by the batch id (a topic-file partition, a table
     partition, a snapshot stamp), so a replayed batch overwrites its own output.
     """
-    batch.persist()
+    batch = unseen_records(batch, batch_id, f"{table_root}/delivered_keys").persist()
     try:
         for feed, (conform, table, entity, key) in FEEDS.items():
             rows = conform(batch)
