@@ -3,24 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def dimension_join(facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join facts to a dimension, broadcasting the dimension only when its size is proven small.
-
-    The dimension's row count is checked first (one small job over the
-    dimension alone). Within the bound it is broadcast, which keeps the facts
-    where they are and works for stream-static joins; beyond it the join is
-    left to Spark, which shuffles both sides by key (and splits skewed keys
-    with adaptive execution).
-    """
-    if dim.isStreaming:
-        return facts.join(dim, on, how)
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return facts.join(F.broadcast(dim), on, how)
+def dimension_join(facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join facts to a dimension; Spark broadcasts the dimension if its bytes allow it and else shuffles by key."""
     return facts.join(dim, on, how)
