@@ -66,6 +66,8 @@ def _row_hashes(rows: np.ndarray) -> np.ndarray:
 
 def ngram_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     """Hashes of the ``length`` characters that end at each position from ``length - 1`` on."""
+    if len(codes) < length:
+        return np.zeros(0, np.uint64)
     return _row_hashes(np.lib.stride_tricks.sliding_window_view(codes, length))
 
 
@@ -174,6 +176,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         frame = batch.to_pandas()
         for language, texts in frame.groupby("lang")["text"]:
             codes, starts = characters(texts.tolist())
+            if len(codes) < ORDER:
+                continue
             grams = np.lib.stride_tricks.sliding_window_view(codes, ORDER)
             inside = np.ones(len(grams), dtype=bool)
             for k in range(1, ORDER):

@@ -65,9 +65,7 @@ def test_null_and_repeated_ids(spark):
     a, b = "a b c d e f g", "h i j k l m"
     rows = [(None, a), (7, a), (7, b), (9, b), (None, "x y z"), (None, None), (3, None)]
     got = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted(map(str, got)) == sorted(map(str, [
-        (None, 3, 7, False), (7, 3, 7, True), (7, 2, 7, True), (9, 2, 7, False), (None, 1, None, True), (None, 0, None, True), (3, 0, 3, True),
-    ])) or sorted((str(r.doc_id), r.n_shingles, str(r.component_id), r.kept) for r in got) == sorted([
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id), r.kept) for r in got) == sorted([
         ("None", 3, "7", False), ("7", 3, "7", True), ("7", 2, "7", True), ("9", 2, "7", False), ("None", 1, "None", True), ("None", 0, "None", True), ("3", 0, "3", True)])
 
 
