@@ -162,9 +162,20 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], tokens: str =
     kept = [c for c in encoded.columns if c.lower() != "decoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {rank: token for token, rank in shared.value.items()}
+        table: list[bytes | None] = [None] * (max(shared.value.values()) + 1)
+        for token, rank in shared.value.items():
+            table[rank] = token
+        known = pa.array(table, pa.large_binary())
         for batch in batches:
-            decoded = [b"".join(map(table.__getitem__, ids.values.to_pylist() if ids.is_valid else [])) for ids in batch.column(tokens)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(decoded, pa.binary())], names=[*kept, "decoded"])
+            decoded = [pa.array([], pa.binary())]
+            for first in range(0, len(batch), 256):
+                ids = batch.column(tokens)[first:first + 256]
+                found = known.take(ids.flatten())
+                if found.null_count:
+                    raise ValueError("an id stands for no token")
+                ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1) if len(found) else np.zeros(1, np.int64)
+                bounds = ends[np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))].astype(np.int32)
+                decoded.append(pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds), found.buffers()[2] or pa.py_buffer(b"")]))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.concat_arrays(decoded)], names=[*kept, "decoded"])
 
     return encoded.select(*kept).mapInArrow(run, encoded.select(*kept).schema.add(StructField("decoded", BinaryType())))
