@@ -60,6 +60,18 @@ def test_small_chunks_give_same_result(spark):
     assert sorted(map(str, a)) == sorted(map(str, b))
 
 
+def test_page_views_at_both_ends_of_the_hour(spark):
+    """Made-up views: one exactly an hour old still counts, one a microsecond older does not, and equal times see each other."""
+    from datetime import datetime, timedelta, timezone
+    t = datetime(2025, 3, 1, 12, 20, tzinfo=timezone.utc)
+    hour, tick = timedelta(hours=1), timedelta(microseconds=1)
+    rows = [(page, at, name) for page in ("/a", None) for name, at in
+            [("older", t - hour - tick), ("edge", t - hour), ("now", t), ("also now", t), ("later", t + tick)]]
+    got = keyed.trailing_page_views(spark.createDataFrame(rows, "page_url string, timestamp timestamp, session_id string"))
+    expected = {"older": 1, "edge": 2, "now": 3, "also now": 3, "later": 3}
+    assert sorted((r.session_id, r.views_last_hour) for r in got.collect()) == sorted([*expected.items()] * 2)
+
+
 def test_click_insights_by_brute_force(spark):
     """Open sessions at as_of, checked against a plain Python sessionization."""
     from datetime import datetime, timedelta, timezone
