@@ -4,7 +4,8 @@ Each language has an interpolated Kneser-Ney model of character n-grams. The
 models share sorted arrays of n-gram hashes, with a row of log-probabilities, one
 for each language, beside every hash. A text gets the language with the lowest
 cross-entropy per character. Texts that fit no language as well as known texts do
-are rejected.
+are rejected; for that, each passage counts in the language that fits it best, so
+that a text in several known languages is not taken for one in an unknown language.
 """
 
 from __future__ import annotations
@@ -27,8 +28,13 @@ from eventide.llm.words import BASE, mix, slices
 ORDER = 4
 DISCOUNT = 0.75
 UNKNOWN = "und"
-# A text may stray this many times as far from its language's mean cross-entropy as any known text does.
-TOLERANCE = 3.0
+# Characters of a passage that counts in its own best language.
+PASSAGE = 100
+# Variance of the cross-entropy between long texts of a language, in units of the variance of one character.
+VARIATION = 0.01
+# A text may stray from the median of its language's known texts by this many times their interquartile range, which
+# a few odd texts among them don't move. The range is taken as NARROWEST at least, for languages with a few or equal texts.
+TOLERANCE, NARROWEST = 14.0, 0.3
 
 _letters: list[np.ndarray] = []
 
@@ -92,8 +98,8 @@ class LanguageModels:
     typical: np.ndarray = field(default_factory=lambda: np.zeros(0))
     stray: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
-    def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Nats per character of each text in each language, and the number of characters (0: no letter)."""
+    def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Nats per character of each text in each language and with each passage in its best one, and the number of characters (0: no letter)."""
         codes, starts = characters(texts)
         total = np.zeros((len(codes), len(self.languages)), np.float32)
         open_ = np.arange(ORDER - 1, len(codes))
@@ -112,20 +118,36 @@ class LanguageModels:
         begin = starts[:-1] + ORDER - 1
         for k in range(ORDER - 1):
             total[starts[:-1] + k] = 0
-        sums = -np.add.reduceat(total, starts[:-1], axis=0, dtype=np.float64) if len(texts) else np.zeros((0, len(self.languages)))
+        if not len(texts):
+            return np.zeros((0, len(self.languages))), np.zeros(0), np.zeros(0, np.int64)
+        cuts, first = _passages(starts)
+        passages = -np.add.reduceat(total, cuts, axis=0, dtype=np.float64)
         counts = starts[1:] - begin
-        letters = np.add.reduceat(codes != 0, starts[:-1], dtype=np.int64) if len(texts) else np.zeros(0)
-        return sums / np.maximum(counts, 1)[:, None], np.where(letters > 0, counts, 0)
+        letters = np.add.reduceat(codes != 0, starts[:-1], dtype=np.int64)
+        length = np.maximum(counts, 1)
+        return np.add.reduceat(passages, first, axis=0) / length[:, None], np.add.reduceat(passages.min(1), first) / length, np.where(letters > 0, counts, 0)
 
     def choose(self, texts: list[str]) -> pd.DataFrame:
         """Language, lead over the second language and deviation from the language's typical cross-entropy."""
-        entropy, count = self.entropies(texts)
+        entropy, mixed, count = self.entropies(texts)
         order = np.argsort(entropy, axis=1, kind="stable")
         best = np.take_along_axis(entropy, order[:, :1], 1)[:, 0]
         second = np.take_along_axis(entropy, order[:, 1:2], 1)[:, 0] if entropy.shape[1] > 1 else best + 1
         typical = self.typical[order[:, 0]] if len(self.typical) else np.zeros(len(best))
-        return pd.DataFrame({"language": order[:, 0], "count": count, "entropy": best,
-                             "lead": (second - best) * np.sqrt(count), "stray": (best - typical) * np.sqrt(count)})
+        return pd.DataFrame({"language": order[:, 0], "count": count, "entropy": mixed,
+                             "lead": (second - best) * np.sqrt(count), "stray": _deviation(mixed - typical, count)})
+
+
+def _passages(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the passages of all texts start, and the number of each text's first passage."""
+    parts = np.maximum(np.diff(starts) // PASSAGE, 1)
+    first = np.cumsum(parts) - parts
+    return np.repeat(starts[:-1] - first * PASSAGE, parts) + np.arange(parts.sum()) * PASSAGE, first
+
+
+def _deviation(excess: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Nats per character above the typical value, in units of what texts of ``count`` characters vary by."""
+    return excess / np.sqrt(1 / np.maximum(count, 1) + VARIATION)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -222,8 +244,9 @@ def _calibrated(models: LanguageModels, known: DataFrame) -> LanguageModels:
     right = rows["language"].to_numpy() == np.array([models.languages.index(v) if v in models.languages else -1 for v in rows["lang"]])
     typical, stray = np.zeros(len(models.languages)), np.full(len(models.languages), np.inf)
     for k, own in rows[right].groupby("language"):
-        typical[k] = np.average(own["entropy"], weights=own["count"])
-        stray[k] = TOLERANCE * np.max((own["entropy"] - typical[k]) * np.sqrt(own["count"]))
+        typical[k] = np.median(own["entropy"])
+        low, middle, high = np.quantile(_deviation(own["entropy"] - typical[k], own["count"]), [0.25, 0.5, 0.75])
+        stray[k] = middle + TOLERANCE * max(high - low, NARROWEST)
     return replace(models, curve=fit_logistic(rows["lead"].to_numpy(float), right.astype(float)), typical=typical, stray=stray)
 
 
@@ -231,7 +254,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text: str = "tex
     """Append ``lang_pred``, ``score`` and ``rejected`` to the columns of ``docs``.
 
     ``score`` is the calibrated probability that ``lang_pred`` is right. ``rejected`` marks texts
-    that stray further from their language than any known text, and texts that are null or have
+    that stray much further from their language than known texts do, and texts that are null or have
     no letter; the latter get the language ``und`` and the score 0. Ties go to the language that
     sorts first. Input columns with the names of new ones give way; an empty table stays empty.
     """
@@ -243,7 +266,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text: str = "tex
         known, own = rows["count"].to_numpy() > 0, rows["language"].to_numpy()
         names = np.where(known, np.array(shared.value.languages, dtype=object)[own], UNKNOWN)
         score = np.where(known, probability(shared.value.curve[0] + shared.value.curve[1] * rows["lead"].to_numpy()), 0.0)
-        rejected = ~known | (rows["stray"].to_numpy() > np.maximum(shared.value.stray[own], 0))
+        rejected = ~known | (rows["stray"].to_numpy() > shared.value.stray[own])
         return [pa.array(names, pa.string()), pa.array(score), pa.array(rejected)]
 
     fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())]

@@ -55,6 +55,20 @@ def test_languages_of_held_out_documents(spark, docs):
     assert identify_languages(foreign, models).first().rejected
 
 
+@pytest.mark.parametrize("unknown", list(SYLLABLES))
+def test_odd_texts_do_not_let_an_unknown_language_in(spark, docs, unknown):
+    rng = random.Random(5)
+    first, second = (v for v in SYLLABLES if v != unknown)
+    # Made up for the test: a few texts of random letters with the label of a known language, and texts in two known ones.
+    odd = [(3000 + i, " ".join("".join(chr(rng.randrange(0x430, 0x450)) for _ in range(6)) for _ in range(200)), lang, "web", 0) for i in range(10) for lang in (first, second)]
+    models = train_languages(docs.where(f"lang != '{unknown}'").unionByName(spark.createDataFrame(odd, docs.schema)))
+    found = identify_languages(docs, models).collect()
+    assert np.mean([r.rejected for r in found if r.lang == unknown]) > 0.95
+    assert not any(r.rejected for r in found if r.lang != unknown)
+    both = [(i, prose(rng, first, 200) + " " + prose(rng, second, 150)) for i in range(20)]
+    assert not any(r.rejected for r in identify_languages(spark.createDataFrame(both, "doc_id long, text string"), models).collect())
+
+
 def test_chances_of_each_context_add_up():
     codes, _ = characters(["abracadabra", "cabbage abba"])
     counts = Counter(tuple(codes[i:i + ORDER].tolist()) for i in range(len(codes) - ORDER + 1))
