@@ -13,6 +13,7 @@ join needs no check, so a group of copies costs about one link a member.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,15 +25,34 @@ from pyspark.sql import functions as F
 from eventide.llm.components import components, stored
 from eventide.llm.words import Words, hash_words, slices
 
-# Retained values by which a set can be listed, and how many of them, the rarest first, are used. Two sets with a
-# similarity of 0.8 have a chance under one in a million that none of these is common to both.
-RETAINED, LISTED = 24, 14
+# Retained values by which a set can be listed, at least, and the greatest chance that two similar sets share no list.
+RETAINED, MISSED = 24, 1e-6
 # Size of the sketches that estimate a pair's similarity, and the standard errors that an estimate may fall short.
 SKETCH, ERRORS = 128, 5.0
 # Shingles of a group that one task takes at once; a larger group is split into blocks that are compared pair by pair.
 BLOCK_SHINGLES = 2_000_000
 
 
+def listing(percent: int) -> tuple[int, int]:
+    """How many values to retain of a set, and under how many of them, the rarest first, to list it.
+
+    A pair goes unseen if as many retained values of one set as it is listed under are missing in
+    the other. That is likeliest where one set contains the other: each value of the larger one
+    is then missing with a chance of 1 - ``percent`` / 100.
+    """
+    missing = 1 - percent / 100
+    if missing <= 0:
+        return RETAINED, 1
+    retained = max(RETAINED, math.ceil(math.log(MISSED) / math.log(missing)))
+    listed, chance = retained, missing ** retained
+    while listed > 1:
+        chance += math.comb(retained, listed - 1) * missing ** (listed - 1) * (1 - missing) ** (retained - listed + 1)
+        if chance > MISSED:
+            break
+        listed -= 1
+    return retained, listed
+
+
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     """Each text's distinct shingle hashes in ascending order; a text of fewer words has its whole sequence as one."""
     windows = {n: words.windows(n) for n in range(1, size + 1)}
@@ -43,7 +63,7 @@ def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     return sets
 
 
-def _signatures(docs: DataFrame, size: int) -> DataFrame:
+def _signatures(docs: DataFrame, size: int, retained: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
@@ -54,20 +74,20 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
                     rows.column("id"), rows.column("place"),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([s[:RETAINED].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([s[:retained].view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ], names=["id", "place", "set", "n", "low"])
 
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, place long, set binary, n long, low array<long>")
 
 
-def _listed(sets: DataFrame) -> DataFrame:
+def _listed(sets: DataFrame, listed: int) -> DataFrame:
     """Links of sets that stand in a common list to the list's first member."""
     values = sets.select("set", F.explode("low").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("sets")).where("sets > 1")
     rarest = values.join(shared, "value").groupBy("set").agg(F.array_sort(F.collect_list(F.struct("sets", "value"))).alias("shared"))
     # Values that no other set has take up the first places.
     alone = F.size("low") - F.size("shared")
-    lists = rarest.join(sets, "set").select("set", F.explode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), LISTED - alone))).alias("entry"))
+    lists = rarest.join(sets, "set").select("set", F.explode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), listed - alone))).alias("entry"))
     lists = lists.select("set", F.col("entry.value").alias("value"))
     return lists.join(lists.groupBy("value").agg(F.min("set").alias("head")), "value").select(F.col("set").alias("a"), F.col("head").alias("b"))
 
@@ -162,11 +182,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, doc_id: s
     spark = docs.sparkSession
     ident, body = F.col(f"`{doc_id}`"), F.col(f"`{text}`")
     docs = docs.select(ident.alias("id"), body.alias("text"), F.when(ident.isNull(), F.xxhash64(body)).otherwise(F.xxhash64(ident)).alias("place"))
-    signatures = stored(spark, _signatures(docs, size), "signatures")
+    retained, listed = listing(percent)
+    signatures = stored(spark, _signatures(docs, size, retained), "signatures")
     sets = signatures.where("set is not null").groupBy("set").agg(
         F.first("n").alias("n"), F.first("low").alias("low"), F.min("place").alias("place"), F.min("id").alias("id"))
     sets = stored(spark, sets, "sets")
-    links = _confirmed(docs, sets, components(_listed(sets)), size, percent)
+    links = _confirmed(docs, sets, components(_listed(sets, listed)), size, percent)
     linked = components(links)
     roots = sets.join(linked.withColumnRenamed("node", "set"), "set", "left").select("set", "id", F.coalesce("root", "set").alias("root"))
     smallest = roots.groupBy("root").agg(F.min("id").alias("component_id"))

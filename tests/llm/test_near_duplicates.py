@@ -49,6 +49,17 @@ def corpus():
     return texts
 
 
+@pytest.mark.parametrize("percent", [50, 70])
+def test_finds_texts_contained_in_longer_ones(spark, percent):
+    rng = random.Random(8)
+    rows = []
+    for pair in range(1500):
+        words = [f"w{rng.random()}" for _ in range(104)]
+        rows += [(2 * pair, " ".join(words[:percent + 4])), (2 * pair + 1, " ".join(words))]
+    got = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), percent).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
+
+
 @pytest.mark.parametrize("block", [nd.BLOCK_SHINGLES, 2000])
 def test_matches_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(nd, "BLOCK_SHINGLES", block)
