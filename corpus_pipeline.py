@@ -32,13 +32,15 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id.
+    """Keep one document of each group of near duplicates: the one with the smallest id, or one without an id if none has any.
 
-    Rows that repeat an id with the same text are one document; null ids stay.
+    Rows that repeat an id, or its absence, with the same text are one document; with different
+    texts they are documents of their own.
     """
-    leave = near_duplicates(docs.select("doc_id", "text"), percent=80).where("not kept").select("doc_id").distinct()
-    rest = docs.join(leave, "doc_id", "left_anti")
-    return rest.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(rest.where("doc_id is null"))
+    key = F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest"))
+    keyed = docs.withColumn("_document", key)
+    leave = near_duplicates(keyed.select("_document", "text"), percent=80, doc_id="_document").where("not kept").select("_document").distinct()
+    return keyed.join(leave, "_document", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -98,3 +98,16 @@ def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
     empty = table.where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).collect() == []
+
+
+def test_one_of_each_tells_documents_with_the_same_id_apart(spark, docs):
+    rng = random.Random(4)
+    a, b, c = (prose(rng, "en", 100) for _ in range(3))
+    # Made up for the test: repeated and missing ids.
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c + " end"), (3, c), (None, b + " end"), (None, "x " + prose(rng, "fr", 90))]
+    rows += [(None, prose(rng, "de", 90))] * 2 + [(None, rows[-1][1] + " end"), (None, None)]
+    rows.append((None, rows[8][1] + " end"))
+    table = spark.createDataFrame([(i, t, "en", "web", 0) for i, t in rows], docs.schema)
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each(spark, table, "").collect()]
+    assert sorted(i for i, _ in got if i) == [1, 2, 3] and {(1, a), (2, b)} < set(got)
+    assert sorted((t or "")[:20] for i, t in got if i is None) == sorted(["", rows[7][1][:20], rows[8][1][:20]])
