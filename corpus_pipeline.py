@@ -50,8 +50,18 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    return find_benchmark_passages(docs, read_table(spark, tables, "benchmark"), window=10).where("n_hit = 0").select(docs.columns)
+    """Drop documents that hold a passage of ten words of the benchmark, or two of its shorter texts.
+
+    A single short text, such as an answer of one word, also stands in documents that have nothing
+    to do with the benchmark. Two different ones of five words or more, ten words together, don't
+    meet by chance.
+    """
+    words = F.trim(F.lower(F.regexp_replace("text", r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+", " ")))
+    count = F.size(F.split(words, " "))
+    # Long texts share the name '', short ones go by their words.
+    benchmark = read_table(spark, tables, "benchmark").select("text", F.when(count >= 10, "").otherwise(words).alias("name")).where(count >= 5)
+    found = find_benchmark_passages(docs, benchmark, window=10, item_id="name")
+    return found.where("not array_contains(items, '') and (size(items) < 2 or n_hit < 10)").select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

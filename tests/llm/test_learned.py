@@ -111,3 +111,12 @@ def test_one_of_each_tells_documents_with_the_same_id_apart(spark, docs):
     got = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each(spark, table, "").collect()]
     assert sorted(i for i, _ in got if i) == [1, 2, 3] and {(1, a), (2, b)} < set(got)
     assert sorted((t or "")[:20] for i, t in got if i is None) == sorted(["", rows[7][1][:20], rows[8][1][:20]])
+
+
+def test_short_benchmark_texts_need_company(spark, docs, tmp_path):
+    # Made up for the test.
+    long, first, second = "one two three four five six seven eight nine ten eleven", "Who wrote the red book?", "Where does the river end, then?"
+    spark.createDataFrame([(1, long), (2, first), (3, second), (4, "the"), (5, None), (6, "?")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = ["the cat and the dog", "the " * 50, f"a {first} b", f"a {first} b {second} c", f"a {long[4:]} b", None]
+    table = spark.createDataFrame([(i, t, "en", "web", 0) for i, t in enumerate(texts)], docs.schema)
+    assert sorted(r.doc_id for r in corpus_pipeline.uncontaminated(spark, table, str(tmp_path)).collect()) == [0, 1, 2, 5]
