@@ -73,9 +73,9 @@ def read_partitioned_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_partitioned_parquet(df: DataFrame, path: str, by: str | Sequence[str]) -> None:
-    """Replace the dataset at ``path`` with ``df``, one folder per partition value."""
+    """Replace the dataset at ``path`` with ``df``, one folder per partition value; large ones spread over several tasks."""
     cols = [by] if isinstance(by, str) else list(by)
-    df.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:

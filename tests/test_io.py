@@ -56,3 +56,17 @@ def test_backfill_reruns_replace_the_range(spark, tmp_path):
     outside.withColumn("month", F.date_format("timestamp", "yyyy-MM")).write.partitionBy("month").parquet(target)
     result = io.history_backfill(spark, events, target, str(tmp_path / "staging"), start, end, runs=2)
     assert _multiset(result.select(*events.columns)) == _multiset(events.filter(F.col("timestamp").isNotNull()))
+
+
+def test_large_partition_value_is_written_by_several_tasks(spark, tmp_path):
+    from eventide.sources.files import write_partitioned_parquet
+
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        write_partitioned_parquet(spark.range(0, 200_000, 1, 8).selectExpr("id", "'card' as kind"), str(tmp_path / "out"), "kind")
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "out" / "kind=card").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "out")).distinct().count() == 200_000
