@@ -4,11 +4,15 @@ A rollup is declared as group keys and measures. ``partials`` turns one batch
 of rows into partial aggregates: sums, counts, extremes, the (n, mean, M2)
 triple of a variance, and for exact distinct counts a table of the distinct
 (key, member) pairs of the batch (never an array collected per group), or a
-HyperLogLog sketch when approximate counts are enough. ``finalize`` merges any
-set of partials into the rollup, so however the input is split into batches
-the result equals one aggregation over all rows. Partials are stored per
-batch id; writing a batch again replaces its partials, so replays change
-nothing.
+HyperLogLog sketch when approximate counts are enough. ``merge`` combines any
+set of partials into partials of the same form and ``finalize`` into the rollup,
+so however the input is split into batches the result equals one aggregation
+over all rows.
+
+Partials are stored per batch id; writing a batch again replaces its partials,
+so replays change nothing. ``compact`` merges the stored partials into one set
+and records the batches that it covers, so that reads stay short however many
+batches there were, and a covered batch that is replayed is left out.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +29,7 @@ from pyspark.sql import functions as F
 from eventide.functions.scalar import clean_double
 from eventide.functions.time import hour_of
 from eventide.session import DEFAULT_AS_OF
+from eventide.sources.tables import read_if_there
 
 BATCH = "batch_id"
 
@@ -72,8 +79,8 @@ def partials(df: DataFrame, spec: RollupSpec, batch_id: int = 0) -> tuple[DataFr
         elif m.kind == "mean":
             aggs += [F.sum(v).alias(f"{m.name}__s"), F.count(v).alias(f"{m.name}__n")]
         elif m.kind == "stddev_pop":
-            aggs += [F.count(v).alias(f"{m.name}__n"), F.avg(v).alias(f"{m.name}__mean"),
-                     (F.var_pop(v) * F.count(v)).alias(f"{m.name}__m2")]
+            aggs.append(F.struct(F.count(v).cast("double").alias("n"), F.coalesce(F.avg(v), F.lit(0.0)).alias("mean"),
+                                 F.coalesce(F.var_pop(v) * F.count(v), F.lit(0.0)).alias("m2")).alias(f"{m.name}__v"))
         elif m.kind == "sketch":
             # The sketch ignores empty strings, so every value gets a one-character prefix: '' is a value too.
             tagged = F.concat(F.lit("#"), v.cast("string"))
@@ -97,60 +104,59 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def _joined_spread(a: Column, b: Column) -> Column:
+    """The (n, mean, M2) triple of two sets of values together."""
+    n, apart = a["n"] + b["n"], b["mean"] - a["mean"]
+    share = F.when(n > 0, b["n"] / n).otherwise(F.lit(0.0))
+    return F.struct(n.alias("n"), (a["mean"] + apart * share).alias("mean"), (a["m2"] + b["m2"] + apart * apart * a["n"] * share).alias("m2"))
+
+
+def _merged(m: Measure) -> list[Column]:
+    """Aggregates that merge one measure's partial columns into columns of the same names."""
+    if m.kind == "count":
+        return [F.sum(f"{m.name}__n").alias(f"{m.name}__n")]
+    if m.kind == "sum":
+        return [F.sum(f"{m.name}__s").alias(f"{m.name}__s")]
+    if m.kind in ("min", "max"):
+        return [(F.min if m.kind == "min" else F.max)(f"{m.name}__{m.kind}").alias(f"{m.name}__{m.kind}")]
+    if m.kind == "mean":
+        return [F.sum(f"{m.name}__{c}").alias(f"{m.name}__{c}") for c in ("s", "n")]
+    if m.kind == "stddev_pop":
+        # One triple for each batch since the last compaction.
+        none = F.struct(*[F.lit(0.0).alias(c) for c in ("n", "mean", "m2")])
+        return [F.reduce(F.collect_list(f"{m.name}__v"), none, _joined_spread).alias(f"{m.name}__v")]
+    return [F.hll_union_agg(f"{m.name}__hll", True).alias(f"{m.name}__hll")] if m.kind == "sketch" else []
+
+
+def merge(measures: DataFrame, members: dict[str, DataFrame], spec: RollupSpec) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Combine partials of any number of batches into one set of partials."""
+    keys = list(spec.key_names)
+    aggs = [column for m in spec.measures for column in _merged(m)]
+    merged = measures.groupBy(*keys).agg(*aggs) if aggs else measures.select(*keys).distinct()
+    return merged, {name: pairs.select(*keys, "member").distinct() for name, pairs in members.items()}
+
+
+def _result(m: Measure) -> Column:
+    """A measure's finished value from its merged partial columns."""
+    if m.kind == "mean":
+        return F.col(f"{m.name}__s") / F.col(f"{m.name}__n")
+    if m.kind == "stddev_pop":
+        v = F.col(f"{m.name}__v")
+        return F.when(v["n"] > 0, F.sqrt(F.greatest(v["m2"] / v["n"], F.lit(0.0))))
+    if m.kind == "sketch":
+        return F.hll_sketch_estimate(f"{m.name}__hll")
+    if m.kind == "distinct":
+        return F.coalesce(F.col(f"{m.name}__d"), F.lit(0))
+    return F.col(f"{m.name}__" + {"count": "n", "sum": "s"}.get(m.kind, m.kind))
+
+
 def finalize(measures: DataFrame, members: dict[str, DataFrame], spec: RollupSpec) -> DataFrame:
     """Merge partials of any number of batches into the finished rollup."""
     keys = list(spec.key_names)
-    aggs: list[Column] = []
-    for m in spec.measures:
-        if m.kind == "count":
-            aggs.append(F.sum(f"{m.name}__n").alias(f"{m.name}__n"))
-        elif m.kind == "sum":
-            aggs.append(F.sum(f"{m.name}__s").alias(f"{m.name}__s"))
-        elif m.kind in ("min", "max"):
-            fn = F.min if m.kind == "min" else F.max
-            aggs.append(fn(f"{m.name}__{m.kind}").alias(f"{m.name}__{m.kind}"))
-        elif m.kind == "mean":
-            aggs += [F.sum(f"{m.name}__s").alias(f"{m.name}__s"), F.sum(f"{m.name}__n").alias(f"{m.name}__n")]
-        elif m.kind == "stddev_pop":
-            n, mean = F.col(f"{m.name}__n"), F.col(f"{m.name}__mean")
-            aggs += [F.sum(n).alias(f"{m.name}__N"),
-                     F.sum(F.when(n > 0, n * mean)).alias(f"{m.name}__S"),
-                     F.sum(F.col(f"{m.name}__m2")).alias(f"{m.name}__M2w")]
-        elif m.kind == "sketch":
-            aggs.append(F.hll_union_agg(f"{m.name}__hll", True).alias(f"{m.name}__hll"))
-    merged = measures.groupBy(*keys).agg(*aggs) if aggs else measures.select(*keys).distinct()
-    # Between-batch part of each variance: sum of n_i (mean_i - mean)^2, from the small partials table.
-    for m in spec.measures:
-        if m.kind == "stddev_pop":
-            grand = merged.select(*keys, (F.col(f"{m.name}__S") / F.col(f"{m.name}__N")).alias("_gm"))
-            between = (_null_safe_join(measures.select(*keys, f"{m.name}__n", f"{m.name}__mean"), grand, keys)
-                       .groupBy(*keys)
-                       .agg(F.sum(F.when(F.col(f"{m.name}__n") > 0, F.col(f"{m.name}__n") * F.pow(
-                           F.col(f"{m.name}__mean") - F.col("_gm"), 2))).alias(f"{m.name}__B")))
-            merged = _null_safe_join(merged, between, keys)
+    merged, members = merge(measures, members, spec)
     for name, pairs in members.items():
-        counts = pairs.groupBy(*keys).agg(F.count_distinct("member").alias(f"{name}__d"))
-        merged = _null_safe_join(merged, counts, keys)
-    out = []
-    for m in spec.measures:
-        if m.kind == "count":
-            c = F.col(f"{m.name}__n")
-        elif m.kind == "sum":
-            c = F.col(f"{m.name}__s")
-        elif m.kind in ("min", "max"):
-            c = F.col(f"{m.name}__{m.kind}")
-        elif m.kind == "mean":
-            c = F.col(f"{m.name}__s") / F.col(f"{m.name}__n")
-        elif m.kind == "stddev_pop":
-            big_n = F.col(f"{m.name}__N")
-            c = F.when(big_n > 0, F.sqrt(F.greatest(
-                (F.col(f"{m.name}__M2w") + F.coalesce(F.col(f"{m.name}__B"), F.lit(0.0))) / big_n, F.lit(0.0))))
-        elif m.kind == "sketch":
-            c = F.hll_sketch_estimate(f"{m.name}__hll")
-        else:
-            c = F.coalesce(F.col(f"{m.name}__d"), F.lit(0))
-        out.append((c.cast(m.cast) if m.cast else c).alias(m.name))
-    return merged.select(*keys, *out)
+        merged = _null_safe_join(merged, pairs.groupBy(*keys).agg(F.count("member").alias(f"{name}__d")), keys)
+    return merged.select(*keys, *[(_result(m).cast(m.cast) if m.cast else _result(m)).alias(m.name) for m in spec.measures])
 
 
 def rollup(df: DataFrame, spec: RollupSpec) -> DataFrame:
@@ -159,8 +165,25 @@ def rollup(df: DataFrame, spec: RollupSpec) -> DataFrame:
     return finalize(measures, members, spec)
 
 
+def _compacted(spark: SparkSession, path: str) -> tuple[int, list[tuple[int, int]]]:
+    """Number of the latest compaction (0: none yet) and the ranges of batch ids that it covers."""
+    rows = read_if_there(spark, f"{path}/compactions")
+    found = [] if rows is None else rows.collect()
+    latest = max((r.compaction for r in found), default=0)
+    return latest, sorted((r.first, r.last) for r in found if r.compaction == latest)
+
+
+def _covered(ranges: list[tuple[int, int]]) -> Column:
+    return reduce(or_, (F.col(BATCH).between(*r) for r in ranges), F.lit(False))
+
+
 def write_partials(df: DataFrame, spec: RollupSpec, path: str, batch_id: int) -> None:
-    """Store one batch's partials under ``path``, replacing any earlier write of the same batch id."""
+    """Store one batch's partials under ``path``, replacing any earlier write of the same batch id.
+
+    A batch that a compaction already covers is left as it is. One writer at a time.
+    """
+    if any(first <= batch_id <= last for first, last in _compacted(df.sparkSession, path)[1]):
+        return
     measures, members = partials(df, spec, batch_id)
     (measures.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH).parquet(f"{path}/measures"))
@@ -169,12 +192,46 @@ def write_partials(df: DataFrame, spec: RollupSpec, path: str, batch_id: int) ->
          .partitionBy(BATCH).parquet(f"{path}/members_{name}"))
 
 
+def _stored(spark: SparkSession, spec: RollupSpec, path: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The latest compaction's partials with those of the batches since."""
+    latest, ranges = _compacted(spark, path)
+
+    def read(name: str) -> DataFrame:
+        batches = spark.read.parquet(f"{path}/{name}")
+        if not latest:
+            return batches.drop(BATCH)
+        return batches.where(~_covered(ranges)).drop(BATCH).unionByName(spark.read.parquet(f"{path}/compacted_{latest}/{name}"))
+
+    return read("measures"), {m.name: read(f"members_{m.name}") for m in spec.measures if m.kind == "distinct"}
+
+
+def compact(spark: SparkSession, spec: RollupSpec, path: str) -> None:
+    """Merge all stored partials into one set and record which batches it covers.
+
+    The record is written last: a compaction that was cut short has no effect and is done
+    anew. The partials it replaces are no longer read; they can be expired by age.
+    """
+    latest, ranges = _compacted(spark, path)
+    new = spark.read.parquet(f"{path}/measures").where(~_covered(ranges)).select(BATCH).distinct().collect()
+    if not new:
+        return
+    joined: list[list[int]] = []
+    for first, last in sorted([*ranges, *((r[0], r[0]) for r in new)]):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1][1] = max(last, joined[-1][1])
+        else:
+            joined.append([first, last])
+    measures, members = merge(*_stored(spark, spec, path), spec)
+    measures.write.mode("overwrite").parquet(f"{path}/compacted_{latest + 1}/measures")
+    for name, pairs in members.items():
+        pairs.write.mode("overwrite").parquet(f"{path}/compacted_{latest + 1}/members_{name}")
+    record = spark.createDataFrame([(latest + 1, first, last) for first, last in joined], "compaction int, first long, last long")
+    record.coalesce(1).write.mode("append").parquet(f"{path}/compactions")
+
+
 def read_rollup(spark: SparkSession, spec: RollupSpec, path: str) -> DataFrame:
-    """Finalize the rollup from every batch's stored partials."""
-    measures = spark.read.parquet(f"{path}/measures")
-    members = {m.name: spark.read.parquet(f"{path}/members_{m.name}") for m in spec.measures
-               if m.kind == "distinct"}
-    return finalize(measures, members, spec)
+    """Finalize the rollup from the stored partials of all batches."""
+    return finalize(*_stored(spark, spec, path), spec)
 
 
 def _hour() -> Column:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import orders
-from eventide.plans.publish import publish_table
+from eventide.session import work_dir
+from eventide.sources.merged import merge_latest
 from eventide.sources.tables import read_table
 
 
-def run_latest_order_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state per order, written as the table that later batches of changes upsert into."""
-    return publish_table(spark, orders.latest_order_state(read_table(spark, tables_dir, "shop_orders")),
-                         "current_orders")
+def run_latest_order_state(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Current state of each order: the changes in ``tables_dir`` merged into the orders at ``table`` (a new table by default)."""
+    return merge_latest(read_table(spark, tables_dir, "shop_orders"), table or f"{work_dir(spark, 'tables')}/current_orders")
 
 
 def run_category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ Reads are lazy; Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.session import use_utc
@@ -25,3 +26,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of the folder, with the session pinned to UTC."""
     use_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet dataset, or None if nothing has been written at ``path`` yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

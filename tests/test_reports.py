@@ -1,6 +1,7 @@
 """Sensor, payment, log, order, trip and sales reports against DuckDB."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.operators import logs, orders, payments, sales, sensors, trips
 from eventide.plans import logs as log_jobs
@@ -9,6 +10,8 @@ from eventide.plans import payments as payment_jobs
 from eventide.plans import sales as sales_jobs
 from eventide.plans import sensors as sensor_jobs
 from eventide.plans import trips as trip_jobs
+from eventide.sources.merged import merge_latest
+from eventide.sources.tables import read_table
 from tests.oracle import DATA_ROOT, assert_same, duck_connection
 
 CASES = [
@@ -60,7 +63,6 @@ def test_matches_duckdb(spark, job, sql, ordered, folder):
 
 
 def test_fraud_score_formula(spark):
-    from pyspark.sql import functions as F
     df = spark.createDataFrame([(600.0, True, 0.5), (100.0, False, 0.2), (501.0, False, 0.4004)],
                                "amount double, unusual boolean, base double")
     score, flag = payments.fraud_score(F.col("amount"), F.col("unusual"), F.col("base"))
@@ -68,9 +70,27 @@ def test_fraud_score_formula(spark):
     assert got == [(1.0, 1), (0.2, 0), (0.7, 1)]
 
 
+def test_merged_orders_equal_recomputation(spark, tmp_path):
+    log = read_table(spark, str(DATA_ROOT / "odd"), "shop_orders")
+    batches = [log.filter(F.pmod(F.hash("order_id", "timestamp"), F.lit(3)) == k) for k in range(3)]
+    path = str(tmp_path / "orders")
+    for batch in (batches[1], batches[0].limit(7), batches[0], batches[2], batches[1]):
+        merged = merge_latest(batch, path, buckets=5)
+    assert merged.columns == log.columns
+    assert sorted(map(str, merged.collect())) == sorted(map(str, orders.latest_order_state(log).collect()))
+    assert merge_latest(log.limit(0), path, buckets=5).count() == merged.count()
+
+
+def test_a_batch_rewrites_only_its_buckets(spark, tmp_path):
+    rows = spark.createDataFrame([(k, 1, "old") for k in range(100)], "order_id long, timestamp long, state string")
+    merge_latest(rows, str(tmp_path), buckets=20)
+    before = set(tmp_path.glob("bucket=*/*.parquet"))
+    merged = merge_latest(spark.createDataFrame([(3, 2, "new"), (4, 0, "late")], rows.schema), str(tmp_path), buckets=20)
+    assert len(before - set(tmp_path.glob("bucket=*/*.parquet"))) == len({f.parent for f in before - set(tmp_path.glob("bucket=*/*.parquet"))}) <= 2
+    assert {r.order_id: r.state for r in merged.collect()} == {k: "new" if k == 3 else "old" for k in range(100)}
+
+
 def test_upsert_latest_equals_recompute(spark):
-    from pyspark.sql import functions as F
-    from eventide.sources.tables import read_table
     log = read_table(spark, str(DATA_ROOT / "odd"), "shop_orders")
     early = log.filter(F.col("timestamp") < "2025-03-15")
     late = log.filter(F.col("timestamp") >= "2025-03-15")

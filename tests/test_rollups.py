@@ -41,6 +41,40 @@ def test_any_batch_split_with_replay_gives_full_aggregation(spark, tmp_path, spe
     assert_same(rollups.read_rollup(spark, spec, path), duck_connection(tables), sql)
 
 
+@pytest.mark.parametrize("spec,table,sql", [
+    (rollups.USER_DAILY, "web_events", rollups.USER_DAILY_SQL),
+    (rollups.SENSOR_HOURLY, "sensor_readings", rollups.SENSOR_HOURLY_SQL),
+    (rollups.TRANSACTION_RISK_HOURLY, "payments", rollups.TRANSACTION_RISK_HOURLY_SQL),
+])
+def test_compaction_changes_nothing(spark, tmp_path, spec, table, sql):
+    tables = DATA_ROOT / "odd"
+    df = read_table(spark, str(tables), table)
+    parts = [df.filter(F.pmod(F.hash(*df.columns), F.lit(4)) == k) for k in range(4)]
+    path = str(tmp_path / spec.name)
+    for batch_id in (0, 2):
+        rollups.write_partials(parts[batch_id], spec, path, batch_id)
+    rollups.compact(spark, spec, path)
+    rollups.compact(spark, spec, path)
+    for batch_id in (1, 2, 3):  # 2 is covered already
+        rollups.write_partials(parts[batch_id], spec, path, batch_id)
+    assert_same(rollups.read_rollup(spark, spec, path), duck_connection(tables), sql)
+    rollups.compact(spark, spec, path)
+    rollups.write_partials(parts[3], spec, path, 3)
+    assert_same(rollups.read_rollup(spark, spec, path), duck_connection(tables), sql)
+    records = {tuple(r) for r in spark.read.parquet(f"{path}/compactions").collect()}
+    assert records == {(1, 0, 0), (1, 2, 2), (2, 0, 3)}
+
+
+def test_jobs_add_batches_to_one_rollup(spark, tmp_path):
+    path = str(tmp_path / "users")
+    jobs.run_user_daily(spark, str(DATA_ROOT / "sf0.001"), path, 1)
+    both = jobs.run_user_daily(spark, str(DATA_ROOT / "odd"), path, 2)
+    rows = [read_table(spark, str(DATA_ROOT / d), "web_events") for d in ("sf0.001", "odd")]
+    want = rollups.rollup(rows[0].unionByName(rows[1]), rollups.USER_DAILY)
+    assert both.count() == want.count()
+    assert both.agg(F.sum("total_events"), F.sum("sessions_count")).first() == want.agg(F.sum("total_events"), F.sum("sessions_count")).first()
+
+
 def table_columns(spark, tables, table):
     return read_table(spark, str(tables), table).columns
 
