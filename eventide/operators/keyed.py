@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.frames import IDX, chunked_rows_window, materialize, number_rows, running_agg
+from eventide.functions.frames import IDX, chunked_rows_window, materialize, number_rows, running_agg, running_agg_by_time
 from eventide.functions.scalar import not_nan
 from eventide.session import DEFAULT_AS_OF
 
@@ -244,24 +244,19 @@ SELECT sensor_id, "timestamp", value, moving_average FROM w WHERE pos >= 3
 """
 
 
-def trailing_page_views(events: DataFrame, span: timedelta = timedelta(hours=1)) -> DataFrame:
+def trailing_page_views(events: DataFrame, span: timedelta = timedelta(hours=1), most_rows: int = 1_000_000) -> DataFrame:
     """At each page event, that page's events in ``[t - span, t]`` (both ends, same-instant rows included).
 
-    An event adds one to its page's total when it happens and takes it away once it is older than
-    ``span``, so the work grows with a page's events, not with their square. Totals run per time
-    slice of length ``span``, which also holds the events of the slice before.
+    An event adds one to its page's running total when it happens and takes it away once it is
+    older than ``span``, so the work grows with a page's events, not with their square.
     """
-    span_us = int(span.total_seconds() * 1_000_000)
-    at = F.unix_micros("timestamp")
     own = (events.filter(F.col("timestamp").isNotNull()).select("page_url", "timestamp", "session_id")
-           .withColumns({"_slice": F.floor(at / F.lit(span_us)), "_at": at, "_step": F.lit(1), "_own": F.lit(True)}))
-    before = own.withColumns({"_slice": F.col("_slice") + 1, "_own": F.lit(False)})
-    expired = before.withColumns({"_at": F.col("_at") + F.lit(span_us + 1), "_step": F.lit(-1)})
-    so_far = (Window.partitionBy("page_url", "_slice").orderBy("_at")
-              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return (own.unionByName(before).unionByName(expired)
-            .withColumn("views_last_hour", F.sum("_step").over(so_far))
-            .filter("_own").drop("_slice", "_at", "_step", "_own"))
+           .withColumns({"_step": F.lit(1), "_own": F.lit(True)}))
+    expired = own.withColumns({"timestamp": F.col("timestamp") + F.lit(span + timedelta(microseconds=1)),
+                               "_step": F.lit(-1), "_own": F.lit(False)})
+    return (running_agg_by_time(own.unionByName(expired), ["page_url"], "timestamp", {"views_last_hour": (F.col("_step"), "sum")},
+                                most_rows=most_rows)
+            .filter("_own").drop("_step", "_own"))
 
 
 TRAILING_PAGE_VIEWS_SQL = """

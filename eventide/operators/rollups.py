@@ -26,6 +26,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.joins import null_safe_join
 from eventide.functions.scalar import clean_double
 from eventide.functions.time import hour_of
 from eventide.session import DEFAULT_AS_OF
@@ -94,16 +95,6 @@ def partials(df: DataFrame, spec: RollupSpec, batch_id: int = 0) -> tuple[DataFr
     return measures, members
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def _joined_spread(a: Column, b: Column) -> Column:
     """The (n, mean, M2) triple of two sets of values together."""
     n, apart = a["n"] + b["n"], b["mean"] - a["mean"]
@@ -155,7 +146,7 @@ def finalize(measures: DataFrame, members: dict[str, DataFrame], spec: RollupSpe
     keys = list(spec.key_names)
     merged, members = merge(measures, members, spec)
     for name, pairs in members.items():
-        merged = _null_safe_join(merged, pairs.groupBy(*keys).agg(F.count("member").alias(f"{name}__d")), keys)
+        merged = null_safe_join(merged, pairs.groupBy(*keys).agg(F.count("member").alias(f"{name}__d")), keys)
     return merged.select(*keys, *[(_result(m).cast(m.cast) if m.cast else _result(m)).alias(m.name) for m in spec.measures])
 
 

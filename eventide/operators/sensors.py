@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.frames import time_sliced_window
+from eventide.functions.frames import trailing_sums
 from eventide.functions.scalar import clean_double, detect_anomaly, not_nan
 from eventide.functions.time import DAY, HOUR, lookback, minute_of, pct
 from eventide.session import DEFAULT_AS_OF
@@ -155,16 +155,13 @@ def sensor_deviation_flags(readings: DataFrame, threshold: float = 10.0, span: t
     """Flag readings that depart from the sensor's mean over the preceding day.
 
     The history is ``[t - span, t)``: the reading itself and others at the
-    same instant are excluded. The window runs per (sensor, day slice) with the
-    previous slice copied in as context, so a busy sensor is spread over many
-    tasks instead of one.
+    same instant are excluded. Work grows with a sensor's readings, not with
+    their square, and a busy sensor is spread over many tasks.
     """
     base = readings.filter(F.col("timestamp").isNotNull() & not_nan(F.col("value"))).select(
         "sensor_id", "timestamp", "value")
-    micros = int(span.total_seconds() * 1_000_000)
-    out = time_sliced_window(
-        base, ["sensor_id"], "timestamp", span,
-        lambda w: F.avg("value").over(w.rangeBetween(-micros, -1)).alias("historical_avg"))
+    out = trailing_sums(base, ["sensor_id"], "timestamp", span, {"_sum": F.col("value"), "_readings": F.lit(1)})
+    out = out.withColumn("historical_avg", F.col("_sum") / F.col("_readings"))
     return out.select("sensor_id", "timestamp", "value", "historical_avg",
                       detect_anomaly(F.col("value"), F.col("historical_avg"), threshold).alias("is_anomaly"))
 
