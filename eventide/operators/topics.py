@@ -324,16 +324,25 @@ FROM o WHERE TRY_CAST(message_value->>'$.alert' AS BOOLEAN)
 """
 
 
+def order_records(records: DataFrame) -> DataFrame:
+    """Orders-topic records with readable values and times: the fields as struct ``j``, the event time as ``_t``."""
+    o = decode_fields(records.filter(F.col("topic") == "orders"), "orders")
+    return o.withColumn("_t", iso_timestamp(F.col("j.timestamp"))).filter(F.col("_t").isNotNull())
+
+
 def order_windows(raw: DataFrame, width: str = "5 minutes", k: int = 5) -> DataFrame:
-    """Orders-topic records in tumbling event-time windows: totals, distinct customers and top products.
+    """Orders-topic records in tumbling event-time windows: totals, distinct customers and top products."""
+    return order_window_totals(order_records(distinct_records(raw, "orders")), width, k)
+
+
+def order_window_totals(orders: DataFrame, width: str = "5 minutes", k: int = 5) -> DataFrame:
+    """Totals of decoded order records (see `order_records`) by window.
 
     Top products rank product names by summed quantity per window. They are a
     second, smaller aggregation by (window, product) cut to ``k`` per window
     with a row-number limit, then joined to the window totals.
     """
-    o = decode_fields(distinct_records(raw, "orders"), "orders")
-    o = o.withColumn("_t", iso_timestamp(F.col("j.timestamp"))).filter(F.col("_t").isNotNull())
-    o = o.withColumn("_w", F.window("_t", width))
+    o = orders.withColumn("_w", F.window("_t", width))
     totals = (o.groupBy("_w").agg(F.count(F.lit(1)).alias("order_count"), F.sum("j.total_amount").alias("total_amount"),
                                    F.count("j.total_amount").alias("_n_amount"),
                                    F.count_distinct("j.customer_id").alias("unique_customers")))
@@ -369,6 +378,15 @@ FROM tot LEFT JOIN tp USING (ws)
 """
 
 
+# The records that arrive before their window closes, 30 seconds of event time after its end.
+ORDER_WINDOW_PUBLICATION_SQL = ORDER_WINDOW_STREAM_SQL.replace("raw_messages", "order_feed").replace("w AS (SELECT *, make", """s AS (
+  SELECT *, max(CASE WHEN published_at IS NOT NULL THEN et END) OVER (ORDER BY published_at RANGE BETWEEN UNBOUNDED PRECEDING
+                                                                      AND INTERVAL 1 MICROSECOND PRECEDING) AS seen FROM t),
+w AS (SELECT *, make""").replace("FROM t),\ntot", """FROM s
+      WHERE published_at IS NULL OR seen IS NULL OR epoch_us(seen) <= (epoch_us(et) // 300000000) * 300000000 + 330000000),
+tot""")
+
+
 def topic_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decode records of every topic into ``(events, dead_letters)``.
 

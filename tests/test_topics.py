@@ -15,6 +15,7 @@ CASES = [
     (jobs.run_running_active_users, topics.RUNNING_ACTIVE_USERS_SQL),
     (jobs.run_sensor_alert_messages, topics.SENSOR_ALERT_MESSAGES_SQL),
     (jobs.run_order_window_stream, topics.ORDER_WINDOW_STREAM_SQL),
+    (jobs.run_order_window_publication, topics.ORDER_WINDOW_PUBLICATION_SQL),
     (jobs.run_json_event_totals, topics.JSON_EVENT_TOTALS_SQL),
     (jobs.run_dead_letter_window_totals, topics.DEAD_LETTER_WINDOW_TOTALS_SQL),
     (jobs.run_processing_time_totals, topics.PROCESSING_TIME_TOTALS_SQL),
