@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.frames import IDX, chunked_rows_window, materialize, number_rows, running_agg, running_agg_by_time
@@ -175,27 +175,41 @@ def _valid_readings(readings: DataFrame) -> DataFrame:
             .select("sensor_id", "location", "sensor_type", "timestamp", "value"))
 
 
-def sensor_alerts(readings: DataFrame, n: int = 20, min_n: int = 10, z: float = 3.0,
-                  jump: float = 10.0, chunk_rows: int = 1_000_000) -> DataFrame:
-    """Statistical anomalies against the last ``n`` readings and rapid changes between neighbours.
-
-    A ``statistical_anomaly`` needs at least ``min_n`` values in the window and
-    a positive sample standard deviation s, and fires when |value - mean| > z s.
-    A ``rapid_change`` fires when |value - previous value| > ``jump``. A reading
-    may raise both.
-    """
+def _with_recent_readings(readings: DataFrame, n: int, chunk_rows: int) -> DataFrame:
+    """Each reading with count, mean and spread of it and up to ``n - 1`` before it, and the value before it."""
     numbered = number_rows(_valid_readings(readings), _SENSOR, ("timestamp", "value"), "timestamp")
     def frame(w):
         return w.rowsBetween(-(n - 1), 0)
 
-    windowed = chunked_rows_window(
+    return chunked_rows_window(
         numbered, _SENSOR, n - 1,
         lambda w: [F.count("value").over(frame(w)).alias("_n"), F.avg("value").over(frame(w)).alias("_mean"),
                    F.stddev_samp("value").over(frame(w)).alias("_sd"),
                    F.lag("value", 1).over(w).alias("_prev")],
         chunk_rows)
+
+
+def _is_anomaly(min_n: int, z: float) -> Column:
+    return (F.col("_n") >= min_n) & (F.col("_sd") > 0) & (F.abs(F.col("value") - F.col("_mean")) > F.lit(z) * F.col("_sd"))
+
+
+def anomaly_flags(readings: DataFrame, n: int = 20, min_n: int = 10, z: float = 3.0, chunk_rows: int = 1_000_000) -> DataFrame:
+    """Whether each reading is a ``statistical_anomaly`` in the sense of `sensor_alerts`."""
+    return _with_recent_readings(readings, n, chunk_rows).select("sensor_id", "timestamp", _is_anomaly(min_n, z).alias("is_anomaly"))
+
+
+def sensor_alerts(readings: DataFrame, n: int = 20, min_n: int = 10, z: float = 3.0,
+                  jump: float = 10.0, chunk_rows: int = 1_000_000) -> DataFrame:
+    """Statistical anomalies against the last ``n`` readings and rapid changes between neighbours.
+
+    A ``statistical_anomaly`` needs at least ``min_n`` values in the window and
+    a positive sample standard deviation s, and fires when |value - mean| > z s.
+    A ``rapid_change`` fires when |value - previous value| > ``jump``. A reading
+    may raise both.
+    """
+    windowed = _with_recent_readings(readings, n, chunk_rows)
     dev = F.abs(F.col("value") - F.col("_mean"))
-    stat = (windowed.filter((F.col("_n") >= min_n) & (F.col("_sd") > 0) & (dev > F.lit(z) * F.col("_sd")))
+    stat = (windowed.filter(_is_anomaly(min_n, z))
             .select("sensor_id", "location", "sensor_type", F.lit("statistical_anomaly").alias("alert_type"),
                     "timestamp", "value", F.col("_mean").alias("baseline_mean"), F.col("_sd").alias("baseline_std"),
                     (dev / F.col("_sd")).alias("deviation"), F.lit(None).cast("double").alias("previous_value")))
@@ -222,6 +236,16 @@ FROM w WHERE abs(value - prev) > 10
 """
 
 
+SENSOR_STATE_COUNTERS_SQL = """
+WITH r AS (SELECT * FROM sensor_readings WHERE "timestamp" IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)),
+w AS (SELECT *, count(value) OVER f AS n, avg(value) OVER f AS m, stddev_samp(value) OVER f AS s
+      FROM r WINDOW f AS (PARTITION BY sensor_id ORDER BY "timestamp", value ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+a AS (SELECT *, n >= 10 AND s > 0 AND abs(value - m) > 3 * s AS anomaly FROM w)
+SELECT sensor_id, count(*) FILTER (WHERE anomaly) AS anomaly_count, max("timestamp") FILTER (WHERE anomaly) AS last_anomaly
+FROM a GROUP BY sensor_id
+"""
+
+
 def sensor_moving_average(readings: DataFrame, n: int = 10, min_n: int = 3,
                           chunk_rows: int = 1_000_000) -> DataFrame:
     """Mean of each reading and up to ``n - 1`` before it, from the sensor's ``min_n``-th reading on."""

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import keyed
 from eventide.plans.publish import publish_json
+from eventide.session import work_dir
+from eventide.sources.streams import directory_stream
 from eventide.sources.tables import read_table
+from eventide.streaming.counters import count_anomalies, read_counters
 
 
 def run_account_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +32,15 @@ def run_sensor_anomaly_stream(spark: SparkSession, tables_dir: str) -> DataFrame
                         "sensor-anomalies")
 
 
+def run_sensor_state_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the readings' anomaly flags into counters per sensor and read these from the stream's state."""
+    root = work_dir(spark, "sensor_counters")
+    flags = keyed.anomaly_flags(read_table(spark, tables_dir, "sensor_readings"))
+    flags.write.parquet(f"{root}/flags")
+    count_anomalies(directory_stream(spark, f"{root}/flags", flags.schema), f"{root}/checkpoint").awaitTermination()
+    return read_counters(spark, f"{root}/checkpoint")
+
+
 def run_sensor_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.sensor_moving_average(read_table(spark, tables_dir, "sensor_readings"))
 

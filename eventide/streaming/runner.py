@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 
 def run_to_files(stream: DataFrame, operator: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
@@ -22,11 +23,24 @@ def run_to_files(stream: DataFrame, operator: Callable[[DataFrame], DataFrame],
     return writer.start()
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators discarded as later than the watermark, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict)
-                      else op.numRowsDroppedByWatermark)
-    return total
+class LateRows(StreamingQueryListener):
+    """Adds up the rows that stateful operators dropped as later than the watermark, by query id.
+
+    Register it with ``spark.streams.addListener`` before the queries start. It counts every
+    progress report as it comes, however many Spark keeps, and goes on when a query restarts.
+    """
+
+    def __init__(self) -> None:
+        self.dropped: Counter[str] = Counter()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.dropped[str(event.progress.id)] += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass

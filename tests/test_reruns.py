@@ -78,3 +78,16 @@ def test_hourly_loads_add_up(spark, tmp_path):
     units = spark.read.parquet(f"{out}/product_performance")
     assert units.count() == both.select("product_id").distinct().count()
     assert spark.read.parquet(f"{out}/checks").count() == 3
+
+
+def test_an_hour_that_fails_on_a_rerun_loses_its_facts(spark, tmp_path):
+    sales, customers, products = (read_table(spark, SMALL, t) for t in ("store_orders", "shoppers", "product_catalog"))
+    out = str(tmp_path / "warehouse")
+    warehouse.hourly_sales_etl(sales, customers, products, out)
+    facts = spark.read.parquet(f"{out}/fact_sales")
+    n, hour = facts.agg(F.count("*"), F.min("run_hour")).first()
+    again = sales.filter(F.date_trunc("hour", "order_date") == F.lit(hour))
+    gone = again.count()
+    warehouse.hourly_sales_etl(again.withColumn("quantity", F.lit(-1)), customers, products, out)
+    assert spark.read.parquet(f"{out}/fact_sales").count() == n - gone
+    assert gone > 0

@@ -1,5 +1,6 @@
 """Structured Streaming runs: windows over time-ordered files with a restart, and rollup maintenance."""
 
+import time
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from eventide.operators import rollups, windows
 from eventide.sources.streams import directory_stream
 from eventide.sources.tables import read_table
 from eventide.streaming.rollups import maintain_rollup
-from eventide.streaming.runner import dropped_by_watermark, run_to_files
+from eventide.streaming.runner import LateRows, run_to_files
 from tests.oracle import DATA_ROOT, assert_frames_close, spark_rows
 
 
@@ -35,14 +36,37 @@ def test_windows_stream_equals_batch_across_restart(spark, tmp_path):
     run_to_files(first, windows.windowed_event_counts, out, ck).awaitTermination()
     # restart: the same checkpoint, now with the sentinel folder added
     second = directory_stream(spark, str(src) + "/*/*", schema, max_files_per_trigger=1)
-    q = run_to_files(second, windows.windowed_event_counts, out, ck)
-    q.awaitTermination()
-    assert dropped_by_watermark(q) >= 0
+    run_to_files(second, windows.windowed_event_counts, out, ck).awaitTermination()
     streamed = spark.read.parquet(out)
     batch = windows.windowed_event_counts(events)
     assert sorted(map(str, spark_rows(streamed))) == sorted(map(str, spark_rows(batch)))
 
 
+def test_late_rows_are_counted_beyond_the_reports_that_are_kept(spark, tmp_path):
+    days = [10, 1, 11, 2, 2, 12, 3]  # one file each; the earlier days come late
+    schema = "timestamp timestamp, event_type string"
+    for k, day in enumerate(days):
+        rows = [(datetime(2025, 3, day, hour), "click") for hour in range(5)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/src/{k}")
+    late = LateRows()
+    spark.streams.addListener(late)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    try:
+        stream = directory_stream(spark, f"{tmp_path}/src/*", schema, max_files_per_trigger=1).withWatermark("timestamp", "1 hour")
+        counts = lambda df: df.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(F.count("*").alias("n"))
+        query = run_to_files(stream, counts, f"{tmp_path}/out", f"{tmp_path}/ck")
+        query.awaitTermination()
+        assert len(query.recentProgress) < len(days)
+        for _ in range(100):
+            if late.dropped[str(query.id)] == 20:
+                break
+            time.sleep(0.1)
+        assert late.dropped[str(query.id)] == 20
+    finally:
+        spark.streams.removeListener(late)
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
 def test_rollup_stream_in_several_batches(spark, tmp_path):
     events = read_table(spark, str(DATA_ROOT / "sf0.001"), "web_events")
     src = tmp_path / "src"
@@ -280,7 +304,7 @@ def test_ordered_session_stream_with_shuffled_days(spark, tmp_path):
     assert sorted(map(str, spark_rows(got))) == sorted(map(str, spark_rows(keyed.sessionize(events))))
 
 
-def test_watermark_drops_late_rows_and_reports_them(spark, tmp_path):
+def test_watermark_drops_late_rows(spark, tmp_path):
     # made-up events: a minute of clicks, an on-time view, then a click 5 minutes behind the watermark
     rows_a = [(f"2025-03-01 12:00:{s:02d}", "click") for s in range(0, 60, 5)]
     rows_b = [("2025-03-01 12:01:30", "view")]
@@ -291,9 +315,20 @@ def test_watermark_drops_late_rows_and_reports_them(spark, tmp_path):
         spark.createDataFrame([(datetime.fromisoformat(t), e) for t, e in rows], schema).coalesce(1) \
             .write.parquet(str(src / f"p{i}"))
     stream = directory_stream(spark, str(src) + "/*", schema, max_files_per_trigger=1)
-    q = run_to_files(stream, windows.windowed_event_counts, str(tmp_path / "out"), str(tmp_path / "ck"))
-    q.awaitTermination()
-    assert dropped_by_watermark(q) == 1
+    run_to_files(stream, windows.windowed_event_counts, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
     got = {(r.window_start.isoformat(), r.event_type): r.event_count for r in spark.read.parquet(str(tmp_path / "out"))
            .collect()}
     assert got == {("2025-03-01T12:00:00", "click"): 6, ("2025-03-01T12:00:30", "click"): 6}
+
+
+def test_anomaly_counters_carry_on_after_a_restart(spark, tmp_path):
+    from eventide.operators import keyed
+    from eventide.streaming.counters import count_anomalies, read_counters
+
+    flags = keyed.anomaly_flags(read_table(spark, str(DATA_ROOT / "sf0.01"), "sensor_readings"))
+    _write_time_ordered_files(flags, f"{tmp_path}/src", 3)
+    for parts in ("part00[01]", "part*"):
+        count_anomalies(directory_stream(spark, f"{tmp_path}/src/{parts}", flags.schema, max_files_per_trigger=1), f"{tmp_path}/ck").awaitTermination()
+    want = flags.groupBy("sensor_id").agg(F.count_if("is_anomaly"), F.max(F.when(F.col("is_anomaly"), F.col("timestamp"))))
+    got = read_counters(spark, f"{tmp_path}/ck")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
