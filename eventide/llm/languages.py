@@ -209,12 +209,15 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                               pa.array(counts)], names=["lang", "gram", "n"])
 
 
+NO_LANGUAGE = LanguageModels([], [], 0.0)
+
+
 def train_languages(labelled: DataFrame, sample: int = 2000, seed: int = 7, text: str = "text", lang: str = "lang") -> LanguageModels:
     """Learn a model for each value of ``lang``.
 
     About ``sample`` texts of each language, drawn at random, bound what is learned from; a
     quarter of them calibrates the scores and the limits of rejection. Rows without a language
-    or a letter teach nothing. At least one labelled text with a letter is needed.
+    or a letter teach nothing; if no others are left, the models know no language.
     """
     spark = labelled.sparkSession
     known = labelled.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text")).where("lang is not null and text is not null")
@@ -226,7 +229,7 @@ def train_languages(labelled: DataFrame, sample: int = 2000, seed: int = 7, text
     counted = drawn.where("not fit").select("lang", "text").mapInArrow(_count_ngrams, "lang string, gram array<int>, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counted["lang"].unique())
     if not languages:
-        raise ValueError("no labelled text with a letter to learn a language from")
+        return NO_LANGUAGE
     codes, place = np.unique(np.array(counted["gram"].tolist(), np.uint32), axis=0, return_inverse=True)
     counts = np.zeros((len(codes), len(languages)))
     counts[place.ravel(), [languages.index(v) for v in counted["lang"]]] = counted["n"]
@@ -257,7 +260,12 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text: str = "tex
     that stray much further from their language than known texts do, and texts that are null or have
     no letter; the latter get the language ``und`` and the score 0. Ties go to the language that
     sorts first. Input columns with the names of new ones give way; an empty table stays empty.
+    Models that know no language tell none apart: every text is ``und`` with the score 0, and only
+    texts without a letter are rejected.
     """
+    if not models.languages:
+        new = {"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "rejected": ~F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False))}
+        return docs.select(*[F.col(f"`{c}`") for c in (keep or docs.columns) if c.lower() not in new], *[column.alias(name) for name, column in new.items()])
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def compute(texts: pa.Array) -> list[pa.Array]:

@@ -21,7 +21,7 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import stored
@@ -107,17 +107,19 @@ def write_archives(pages: DataFrame, folder: str, chunk: int = CHUNK, created: d
     first = digests.groupBy("sha256").agg(F.max(F.struct("rank", "place", "page")).alias("first"))
     same = F.col("first.page").eqNullSafe(F.col("page")) & (F.col("first.place") == F.col("place"))
     records = records.join(first, "sha256").select(
-        F.col("page").alias("of_page"), F.col("place").alias("of_place"), "bytes", "sha1", "copies", (~same).alias("revisit"),
+        F.struct("page", "place").alias("of"), "bytes", "sha1", "copies", (~same).alias("revisit"),
         F.col("first.page").alias("first_page"), F.col("first.place").alias("first_place"))
-    rows = chunks.drop("rank").join(records, (F.col("place") == F.col("of_place")) & F.col("page").eqNullSafe(F.col("of_page")))
-    rows = rows.where("number = 0 or not revisit").drop("of_page", "of_place").sortWithinPartitions("place", "page", "number")
+    rows = chunks.drop("rank").withColumn("key", F.struct("page", "place")).join(records, F.col("key") == F.col("of")).where("number = 0 or not revisit")
+    # Pages that repeat in every column share their chunks. Numbering these keeps the chunks of a page together in one task.
+    copy = F.row_number().over(Window.partitionBy("key", "number").orderBy("url"))
+    rows = rows.withColumn("copy", copy).where("copy = 1").drop("of", "copy").sortWithinPartitions("key", "number").drop("key")
     date = (created or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
         name = f"pages-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz"
-        out, packer, at, later, count = None, None, None, [], 0
+        out, packer, later, count = None, None, [], 0
 
         def finish() -> None:
             """End the open record and write those of its page's further copies."""
@@ -132,10 +134,6 @@ def write_archives(pages: DataFrame, folder: str, chunk: int = CHUNK, created: d
             out = out or store.open_output_stream(f"{root}/{name}", compression=None)
             heads = batch.select([c for c in batch.schema.names if c != "data"]).to_pylist()
             for row, data in zip(heads, batch.column("data")):
-                place = (row["place"], row["page"], row["number"])
-                if place == at:
-                    continue  # the same chunk of a page that repeats in every column
-                at = place
                 if row["number"] == 0:
                     finish()
                     head, whole = _head(row, 0, date)

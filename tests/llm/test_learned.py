@@ -69,6 +69,13 @@ def test_odd_texts_do_not_let_an_unknown_language_in(spark, docs, unknown):
     assert not any(r.rejected for r in identify_languages(spark.createDataFrame(both, "doc_id long, text string"), models).collect())
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "some text", None), (2, "123", "en"), (3, None, "en")]])
+def test_without_labelled_texts_no_language_is_told(spark, rows):
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(table, train_languages(table), keep=["doc_id"])
+    assert [tuple(r) for r in found.orderBy("doc_id").collect()] == [(i, "und", 0.0, i > 1) for i, _, _ in rows]
+
+
 def test_chances_of_each_context_add_up():
     codes, _ = characters(["abracadabra", "cabbage abba"])
     counts = Counter(tuple(codes[i:i + ORDER].tolist()) for i in range(len(codes) - ORDER + 1))

@@ -54,3 +54,19 @@ def test_damaged_payload_is_an_error(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     archives = write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path))
     assert archives.collect() == [] and read_archives(archives, str(tmp_path)).collect() == []
+
+
+def test_repeated_pages_in_split_partitions_are_written_once(spark, tmp_path):
+    rows = [(7, "u", "the same page " * 400)] * 200 + [(i, "u", f"page {i} " * 40) for i in range(100, 400)]
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(20)
+        archives = write_archives(pages, str(tmp_path))
+        assert sum(r.records for r in archives.collect()) == len(rows)
+        assert read_archives(archives, str(tmp_path), data=False).where("last").count() == len(rows)
+    finally:
+        for key in small:
+            spark.conf.unset(key)
