@@ -43,7 +43,7 @@ def test_windows_stream_equals_batch_across_restart(spark, tmp_path):
 
 
 def test_late_rows_are_counted_beyond_the_reports_that_are_kept(spark, tmp_path):
-    days = [10, 1, 11, 2, 2, 12, 3]  # one file each; the earlier days come late
+    days = [10, 1, 11, 2, 2, 12, 3]  # one file each; the last three early days come behind the watermark
     schema = "timestamp timestamp, event_type string"
     for k, day in enumerate(days):
         rows = [(datetime(2025, 3, day, hour), "click") for hour in range(5)]
@@ -58,10 +58,10 @@ def test_late_rows_are_counted_beyond_the_reports_that_are_kept(spark, tmp_path)
         query.awaitTermination()
         assert len(query.recentProgress) < len(days)
         for _ in range(100):
-            if late.dropped[str(query.id)] == 20:
+            if late.dropped[str(query.id)] == 15:
                 break
             time.sleep(0.1)
-        assert late.dropped[str(query.id)] == 20
+        assert late.dropped[str(query.id)] == 15
     finally:
         spark.streams.removeListener(late)
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
