@@ -106,10 +106,11 @@ def write_archives(pages: DataFrame, folder: str, chunk: int = CHUNK, created: d
     records = digests.groupBy("page", "place", "rank", "bytes", "sha1", "sha256").agg(F.count("*").alias("copies"))
     first = digests.groupBy("sha256").agg(F.max(F.struct("rank", "place", "page")).alias("first"))
     same = F.col("first.page").eqNullSafe(F.col("page")) & (F.col("first.place") == F.col("place"))
+    key = F.concat_ws(":", "place", "page")  # without a colon if there is no page id
     records = records.join(first, "sha256").select(
-        F.struct("page", "place").alias("of"), "bytes", "sha1", "copies", (~same).alias("revisit"),
+        key.alias("of"), "bytes", "sha1", "copies", (~same).alias("revisit"),
         F.col("first.page").alias("first_page"), F.col("first.place").alias("first_place"))
-    rows = chunks.drop("rank").withColumn("key", F.struct("page", "place")).join(records, F.col("key") == F.col("of")).where("number = 0 or not revisit")
+    rows = chunks.drop("rank").withColumn("key", key).join(records, F.col("key") == F.col("of")).where("number = 0 or not revisit")
     # Pages that repeat in every column share their chunks. Numbering these keeps the chunks of a page together in one task.
     copy = F.row_number().over(Window.partitionBy("key", "number").orderBy("url"))
     rows = rows.withColumn("copy", copy).where("copy = 1").drop("of", "copy").sortWithinPartitions("key", "number").drop("key")
