@@ -42,15 +42,14 @@ TOPIC_SCHEMAS = {
 _ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 
 
-def distinct_records(raw: DataFrame, topic: str | None = None, redelivery_window: str = "1 hour") -> DataFrame:
+def distinct_records(raw: DataFrame, topic: str | None = None) -> DataFrame:
     """One row per record of ``topic`` (all topics when None); repeated deliveries are dropped.
 
-    On a stream, de-duplication state is kept for ``redelivery_window`` of
-    publish time, which bounds it; a batch is de-duplicated whole.
+    On a stream too, a record counts however late it comes: there is no watermark, and the
+    stream's state holds the key of every record. Long-lived streams can keep these keys on disk
+    instead, with `eventide.streaming.ingest`, or in the RocksDB state store.
     """
     src = raw if topic is None else raw.filter(F.col("topic") == topic)
-    if src.isStreaming:
-        return src.withWatermark("published_at", redelivery_window).dropDuplicatesWithinWatermark(list(RECORD_KEY))
     return src.dropDuplicates(list(RECORD_KEY))
 
 
@@ -281,11 +280,23 @@ FROM c WHERE (SELECT sum(clicks) FROM c) >= 100 ORDER BY clicks DESC, page LIMIT
 """
 
 
-def running_active_users(raw: DataFrame) -> DataFrame:
-    """Distinct sessions and clicks per user of the click topic ('' is a user)."""
+def clicks_by_session(raw: DataFrame) -> DataFrame:
+    """Clicks per user and session of the click topic, batch or stream ('' is a user)."""
     clicks = decode_fields(distinct_records(raw, "user-clicks"), "user-clicks").filter(F.col("j.user_id").isNotNull())
-    return (clicks.groupBy(F.col("j.user_id").alias("user_id"))
-            .agg(F.count_distinct("j.session_id").alias("sessions"), F.count(F.lit(1)).alias("clicks")))
+    return clicks.groupBy(F.col("j.user_id").alias("user_id"), F.col("j.session_id").alias("session_id")).agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def active_users(sessions: DataFrame) -> DataFrame:
+    """Distinct sessions and clicks per user, from `clicks_by_session`."""
+    return sessions.groupBy("user_id").agg(F.count("session_id").alias("sessions"), F.sum("clicks").alias("clicks"))
+
+
+def running_active_users(raw: DataFrame) -> DataFrame:
+    """Distinct sessions and clicks per user of the click topic.
+
+    A stream keeps `clicks_by_session` up to date, which `active_users` then sums up.
+    """
+    return active_users(clicks_by_session(raw))
 
 
 RUNNING_ACTIVE_USERS_SQL = _OBJ.format(topic="user-clicks") + """

@@ -21,11 +21,11 @@ def upsert_stream(updates: DataFrame, path: str, checkpoint: str, available_now:
     return writer.start()
 
 
-def read_latest(spark: SparkSession, path: str, key: str) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, *keys: str) -> DataFrame:
     """Current rows of an upsert log: for each key, the row of the latest batch."""
     log = spark.read.parquet(path)
     cols = [c for c in log.columns if c != "batch_id"]
-    return (log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
+    return (log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
             .select(*[F.col("_r")[c].alias(c) for c in cols]))
 
 

@@ -332,3 +332,22 @@ def test_anomaly_counters_carry_on_after_a_restart(spark, tmp_path):
     want = flags.groupBy("sensor_id").agg(F.count_if("is_anomaly"), F.max(F.when(F.col("is_anomaly"), F.col("timestamp"))))
     got = read_counters(spark, f"{tmp_path}/ck")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_topic_records_that_come_hours_late_count(spark, tmp_path):
+    from eventide.operators import topics
+    from eventide.streaming.topics import read_latest, upsert_stream
+
+    raw = read_table(spark, str(DATA_ROOT / "sf0.001"), "raw_messages")
+    middle = raw.agg(F.expr("percentile_approx(unix_micros(published_at), 0.5)")).first()[0]
+    newer, older = raw.filter(F.unix_micros("published_at") >= middle), raw.filter(F.unix_micros("published_at") < middle)
+    for k, part in enumerate((newer, older, newer.limit(30))):  # the older half comes second, then some records once more
+        part.coalesce(1).write.parquet(f"{tmp_path}/src/{k}")
+
+    reports = [(topics.customer_running_spend, ["customer_id"]), (topics.clicks_by_session, ["user_id", "session_id"]), (topics.topic_health, ["topic"]),
+               (topics.fixed_window_totals, ["window_start", "event_type"]), (topics.processing_time_totals, ["window_start", "event_type"])]
+    for report, keys in reports:
+        stream = directory_stream(spark, f"{tmp_path}/src/*", raw.schema, max_files_per_trigger=1)
+        upsert_stream(report(stream), f"{tmp_path}/{report.__name__}", f"{tmp_path}/ck/{report.__name__}").awaitTermination()
+        got = read_latest(spark, f"{tmp_path}/{report.__name__}", *keys)
+        assert sorted(map(str, spark_rows(got))) == sorted(map(str, spark_rows(report(raw))))
