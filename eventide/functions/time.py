@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,15 @@ def lookback(df: DataFrame, span: timedelta, as_of: datetime = DEFAULT_AS_OF,
     """Rows with ``ts >= as_of - span``; inclusive, no upper bound, null times out.
 
     The bound is a literal, so the comparison reaches the Parquet scan as a
-    pushed filter and row groups outside the range are skipped.
+    pushed filter and row groups outside the range are skipped. Of a table that
+    is partitioned by ``month`` (``yyyy-MM`` of the time in UTC, as fact tables
+    are ingested), only the months since the bound are read.
     """
-    return df.filter(F.col(ts_col) >= F.lit(as_of - span))
+    start = as_of - span
+    rows = df.filter(F.col(ts_col) >= F.lit(start))
+    if dict(df.dtypes).get("month") != "string":
+        return rows
+    return rows.filter(F.col("month") >= start.astimezone(timezone.utc).strftime("%Y-%m"))
 
 
 def minute_of(col: str | Column = "timestamp") -> Column:

@@ -1,10 +1,11 @@
 """Small helpers: inline tables, SQL over views, stream-static enrichment, SQL functions and bloom writes."""
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
 from eventide.functions.scalar import conversion_rate, detect_anomaly, register_sql_functions
+from eventide.functions.time import lookback
 from eventide.operators.windows import enrich_stream
 from eventide.sources import files
 
@@ -49,3 +50,13 @@ def test_published_json_reads_back_unchanged(spark):
     back = publish_json(spark, df, "round-trip")
     assert back.schema == df.schema
     assert back.collect() == df.collect()
+
+
+def test_look_back_over_an_ingested_table_reads_only_its_months(spark, tmp_path):
+    days = [datetime(2025, month, day, tzinfo=timezone.utc) for month in (1, 2, 3) for day in (1, 20)]
+    rows = spark.createDataFrame([(d, "u") for d in days], "timestamp timestamp, user_id string")
+    files.append_time_partitioned(rows, str(tmp_path), "b1", "user_id")
+    recent = lookback(spark.read.parquet(str(tmp_path)), timedelta(days=30), datetime(2025, 3, 10, tzinfo=timezone.utc))
+    assert recent.count() == 3
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and ">= 2025-02)" in plan
