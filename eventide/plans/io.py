@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import web
-from eventide.session import work_dir
+from eventide.session import DEFAULT_AS_OF, work_dir
 from eventide.sources import files
+from eventide.sources.expiry import expire_rows, read_fact_table
 from eventide.sources.tables import read_table
 
 # Fact tables of the ingest: sort entity and the columns that get point-lookup (bloom filter) indexes.
@@ -52,6 +54,40 @@ INGEST_FACT_TABLES_SQL = "\nUNION ALL\n".join(
     f"FROM {name} GROUP BY 2" for name in FACT_TABLES)
 
 
+def expire_fact_tables(spark: SparkSession, root: str, archive_root: str, as_of: datetime = DEFAULT_AS_OF, keep_days: int = 14) -> None:
+    """Move rows older than ``keep_days`` from the ingested fact tables under ``root`` to archives of the same names."""
+    for name, (entity, blooms) in FACT_TABLES.items():
+        expire_rows(spark, f"{root}/{name}", f"{archive_root}/{name}", as_of - timedelta(days=keep_days), entity, blooms)
+
+
+def stored_rows_by_day(spark: SparkSession, root: str, archive_root: str) -> DataFrame:
+    """Rows of each fact table and UTC day that are live, and that are archived."""
+    counts = []
+    for name in FACT_TABLES:
+        for folder, live in ((root, 1), (archive_root, 0)):
+            rows = read_fact_table(spark, f"{folder}/{name}")
+            if rows is not None:
+                counts.append(rows.groupBy(F.to_date("timestamp").alias("event_date")).agg(F.count(F.lit(1)).alias("n"))
+                              .select(F.lit(name).alias("table_name"), "event_date", (F.col("n") * live).alias("live"), (F.col("n") * (1 - live)).alias("archived")))
+    return (reduce(DataFrame.unionByName, counts).groupBy("table_name", "event_date")
+            .agg(F.sum("live").alias("live_rows"), F.sum("archived").alias("archived_rows")))
+
+
+def run_fact_table_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the fact tables, apply the retention period twice, as a job that is run again would, and count what is stored where."""
+    root, archive_root = work_dir(spark, "facts"), work_dir(spark, "archives")
+    ingest_fact_tables(spark, tables_dir, root, "initial")
+    for _ in range(2):
+        expire_fact_tables(spark, root, archive_root)
+    return stored_rows_by_day(spark, root, archive_root)
+
+
+FACT_TABLE_EXPIRY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, \"timestamp\"::DATE AS event_date, "
+    "count(*) FILTER (WHERE \"timestamp\" IS NULL OR \"timestamp\" >= TIMESTAMPTZ '2025-03-17 00:00:00+00') AS live_rows, "
+    f"count(*) FILTER (WHERE \"timestamp\" < TIMESTAMPTZ '2025-03-17 00:00:00+00') AS archived_rows FROM {name} GROUP BY 2" for name in FACT_TABLES)
+
+
 TRIP_PARTITIONED_EXPORT_SQL = """
 SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, pickup_longitude,
        pickup_latitude, dropoff_longitude, dropoff_latitude, fare_amount, extra, mta_tax, tip_amount, tolls_amount,

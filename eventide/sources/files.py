@@ -87,6 +87,17 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
+def write_by_month(df: DataFrame, path: str, parts: Sequence[str], entity: str, ts_col: str = "timestamp", bloom_columns: Sequence[str] = (),
+                   records_per_file: int = 5_000_000) -> None:
+    """Replace the partitions of the table at ``path`` that ``df`` has rows for, sorted by time and entity within each file."""
+    ordered = df.repartitionByRange("month", ts_col, entity).sortWithinPartitions(*parts, ts_col, entity)
+    writer = (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .option("maxRecordsPerFile", records_per_file))
+    for c in bloom_columns:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+    writer.partitionBy(*parts).parquet(path)
+
+
 def append_time_partitioned(df: DataFrame, path: str, batch_id: str, entity: str, ts_col: str = "timestamp",
                             bloom_columns: Sequence[str] = (), records_per_file: int = 5_000_000) -> DataFrame:
     """Add a batch to a table partitioned by month (``yyyy-MM`` of the UTC time) and batch.
@@ -99,12 +110,7 @@ def append_time_partitioned(df: DataFrame, path: str, batch_id: str, entity: str
     per month.
     """
     out = df.withColumn("month", month_label(ts_col)).withColumn("batch_id", F.lit(batch_id))
-    ordered = out.repartitionByRange("month", ts_col, entity).sortWithinPartitions("month", ts_col, entity)
-    writer = (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .option("maxRecordsPerFile", records_per_file))
-    for c in bloom_columns:
-        writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
-    writer.partitionBy("month", "batch_id").parquet(path)
+    write_by_month(out, path, ["month", "batch_id"], entity, ts_col, bloom_columns, records_per_file)
     return out.groupBy("month").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
