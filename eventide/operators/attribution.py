@@ -22,8 +22,7 @@ def order_attribution(orders: DataFrame, events: DataFrame, most_rows: int = 1_0
     columns = ["order_id", "user_id", "timestamp", "total_amount"]
     placed = (orders.select(*columns).groupBy("order_id").agg(F.min_by(F.struct("user_id", "timestamp", "total_amount"), "timestamp").alias("_first"))
               .select("order_id", "_first.*"))
-    buyers = placed.where("user_id <> ''").select("user_id").distinct()
-    visits = (events.where("user_id <> '' AND timestamp IS NOT NULL").join(buyers, "user_id", "left_semi")
+    visits = (events.where("user_id <> '' AND timestamp IS NOT NULL")
               .groupBy("user_id", "timestamp").agg(F.min("referrer").alias("referrer"))
               .select("user_id", "timestamp", F.struct("timestamp", "referrer").alias("_visit")))
     known = placed.where("user_id <> ''").withColumn("_order", F.lit(True))

@@ -155,69 +155,6 @@ def fraud_alert_stream(txns: DataFrame, large: float = 3000.0, run: int = 5, run
         _STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-_SESSION_STATE = ("start_time timestamp, last_activity timestamp, page_views long, pages array<string>, "
-                  "actions array<string>, action_n array<long>")
-SESSION_SCHEMA = ("session_id string, start_time timestamp, last_activity timestamp, page_views bigint, "
-                  "unique_pages bigint, action_counts map<string,bigint>")
-
-
-def session_stream(clicks: DataFrame, gap_minutes: int = 30, watermark: str = "0 seconds") -> DataFrame:
-    """Streaming sessionization per session_id: a session is emitted once ``gap`` of event time passes idle.
-
-    State holds the open session: its span, click count, distinct pages and a
-    count per action. A click more than ``gap`` after the last one closes the
-    session and starts a new one; otherwise an event-time timeout at
-    last click + gap closes it when the watermark passes.
-    """
-    gap = pd.Timedelta(minutes=gap_minutes)
-
-    def emit(key, st) -> dict:
-        start, last, views, pages, actions, counts = st
-        return {"session_id": key, "start_time": start, "last_activity": last, "page_views": views,
-                "unique_pages": len(pages), "action_counts": dict(zip(actions, counts))}
-
-    def step(key, pdfs, state: GroupState):
-        sid = key[0]
-        out = []
-        if state.hasTimedOut:
-            if state.exists:
-                out.append(emit(sid, state.get))
-                state.remove()
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in SESSION_SCHEMA.split(", ")])
-            return
-        new = _batch(pdfs, ["timestamp"])
-        st = list(state.get) if state.exists else None
-        if st is not None:
-            st = [pd.Timestamp(st[0]), pd.Timestamp(st[1]), int(st[2]), list(st[3] or []), list(st[4] or []),
-                  list(st[5] or [])]
-        for ts, page, action in zip(new["timestamp"], new["page_url"], new["event_type"]):
-            ts = pd.Timestamp(ts)
-            if st is not None and ts - st[1] > gap:
-                out.append(emit(sid, st))
-                st = None
-            if st is None:
-                st = [ts, ts, 0, [], [], []]
-            st[1] = max(st[1], ts)
-            st[2] += 1
-            if page is not None and page not in st[3]:
-                st[3].append(page)
-            if action is not None:
-                if action in st[4]:
-                    st[5][st[4].index(action)] += 1
-                else:
-                    st[4].append(action)
-                    st[5].append(1)
-        if st is not None:
-            state.update(tuple(st))
-            state.setTimeoutTimestamp(int((st[1] + gap).timestamp() * 1000) + 1)
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in SESSION_SCHEMA.split(", ")])
-
-    src = (clicks.filter(F.col("timestamp").isNotNull() & F.col("session_id").isNotNull())
-           .select("session_id", "timestamp", "page_url", "event_type").withWatermark("timestamp", watermark))
-    return src.groupBy("session_id").applyInPandasWithState(step, SESSION_SCHEMA, _SESSION_STATE, "append",
-                                                            GroupStateTimeout.EventTimeTimeout)
-
-
 _ACCOUNT_STATE = "amounts array<double>, times array<timestamp>, seen long, locations array<string>, " \
                  "merchants array<string>"
 PROFILE_SCHEMA = ("transaction_id string, account_id string, timestamp timestamp, amount double, status string, "
@@ -384,76 +321,3 @@ def ordered_sensor_alert_stream(readings: DataFrame, watermark: str = "10 minute
     return src.groupBy("sensor_id").applyInPandasWithState(
         _ordered_by_watermark(process, ["timestamp", "value"]), schema, _ORDERED_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
-
-
-def ordered_session_stream(clicks: DataFrame, watermark: str = "10 minutes", gap_minutes: int = 30) -> DataFrame:
-    """Sessions that tolerate clicks arriving up to ``watermark`` out of order.
-
-    Clicks wait in state until the watermark passes them and are then applied
-    in time order. A session is emitted once the watermark is past its last
-    click plus the gap, when no later click can extend it; an event-time
-    timeout at the earlier of the first waiting click and that closing time
-    wakes the key without new input.
-    """
-    gap = pd.Timedelta(minutes=gap_minutes)
-    names = [c.split()[0] for c in SESSION_SCHEMA.split(", ")]
-
-    def emit(sid, st) -> dict:
-        start, last, views, pages, actions, counts = st
-        return {"session_id": sid, "start_time": start, "last_activity": last, "page_views": views,
-                "unique_pages": len(pages), "action_counts": dict(zip(actions, counts))}
-
-    def step(key, pdfs, state: GroupState):
-        sid = key[0]
-        st, waiting = None, []
-        if state.exists:
-            start, last, views, pages, actions, counts, pending = state.get
-            if start is not None:
-                st = [pd.Timestamp(start), pd.Timestamp(last), int(views), list(pages or []), list(actions or []),
-                      list(counts or [])]
-            waiting = [json.loads(p) for p in (pending or [])]
-        frames = [] if state.hasTimedOut else [p for p in pdfs if len(p)]
-        rows = pd.concat([pd.DataFrame(waiting, columns=["timestamp", "page_url", "event_type"])] + frames,
-                         ignore_index=True)
-        rows["timestamp"] = pd.to_datetime(rows["timestamp"])
-        wm = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
-        ready = rows[rows["timestamp"] < wm].sort_values("timestamp", kind="mergesort")
-        held = rows[rows["timestamp"] >= wm]
-        out = []
-        for ts, page, action in zip(ready["timestamp"], ready["page_url"], ready["event_type"]):
-            if st is not None and ts - st[1] > gap:
-                out.append(emit(sid, st))
-                st = None
-            if st is None:
-                st = [ts, ts, 0, [], [], []]
-            st[1] = max(st[1], ts)
-            st[2] += 1
-            if isinstance(page, str) and page not in st[3]:
-                st[3].append(page)
-            if isinstance(action, str):
-                if action in st[4]:
-                    st[5][st[4].index(action)] += 1
-                else:
-                    st[4].append(action)
-                    st[5].append(1)
-        if st is not None and st[1] + gap < wm:
-            out.append(emit(sid, st))
-            st = None
-        pending = [json.dumps({"timestamp": t.isoformat(), "page_url": p, "event_type": a})
-                   for t, p, a in zip(held["timestamp"], held["page_url"], held["event_type"])]
-        if st is None and not pending:
-            if state.exists:
-                state.remove()
-        else:
-            session = tuple(st) if st is not None else (None, None, 0, [], [], [])
-            state.update((*session, pending))
-            wake = [held["timestamp"].min()] if pending else []
-            if st is not None:
-                wake.append(st[1] + gap)
-            state.setTimeoutTimestamp(int(min(wake).timestamp() * 1000))
-        yield pd.DataFrame(out, columns=names)
-
-    src = (clicks.filter(F.col("timestamp").isNotNull() & F.col("session_id").isNotNull())
-           .select("session_id", "timestamp", "page_url", "event_type").withWatermark("timestamp", watermark))
-    return src.groupBy("session_id").applyInPandasWithState(
-        step, SESSION_SCHEMA, _SESSION_STATE + ", pending array<string>", "append", GroupStateTimeout.EventTimeTimeout)

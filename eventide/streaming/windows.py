@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.topics import RECORD_KEY, decode_fields, iso_timestamp
 
+# Different actions that a session's counts have room for.
+MOST_ACTIONS = 10_000
+
 
 def order_window_stream(raw: DataFrame, width: str = "5 minutes", close_after: str = "30 seconds",
                         k: int = 5) -> DataFrame:
@@ -55,3 +58,19 @@ def publish_windows(windows: DataFrame, path: str, checkpoint: str, available_no
               .outputMode("append").option("path", path).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def session_stream(clicks: DataFrame, watermark: str = "10 minutes", gap_minutes: int = 30) -> DataFrame:
+    """Sessions of a click stream: each is emitted once, when the watermark is past its last click plus the gap.
+
+    The columns are those of ``operators.keyed.sessionize``. Clicks may arrive up to ``watermark``
+    out of order. Of an open session, the state holds the different pages and a count for each
+    action, exact for thousands of different actions, but no clicks.
+    """
+    session = F.session_window("timestamp", f"{gap_minutes} minutes")
+    actions = F.expr(f"approx_top_k(event_type, {MOST_ACTIONS}, {MOST_ACTIONS})")
+    sessions = (clicks.where("timestamp IS NOT NULL AND session_id IS NOT NULL").withWatermark("timestamp", watermark).groupBy("session_id", session)
+                .agg(F.min("timestamp").alias("start_time"), F.max("timestamp").alias("last_activity"), F.count(F.lit(1)).alias("page_views"),
+                     F.size(F.collect_set("page_url")).cast("bigint").alias("unique_pages"), actions.alias("_actions")))
+    counted = F.map_from_entries(F.filter("_actions", lambda action: action["item"].isNotNull()))
+    return sessions.select("session_id", "start_time", "last_activity", "page_views", "unique_pages", counted.alias("action_counts"))

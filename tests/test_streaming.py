@@ -172,7 +172,7 @@ def test_order_windows_stream_publishes_closed_windows(spark, tmp_path):
 
 def test_session_stream_equals_batch_sessions(spark, tmp_path):
     from eventide.operators import keyed
-    from eventide.streaming.keyed import session_stream
+    from eventide.streaming.windows import session_stream
     events = read_table(spark, str(DATA_ROOT / "sf0.001"), "web_events").filter(
         F.col("timestamp").isNotNull() & F.col("session_id").isNotNull())
     src = tmp_path / "src"
@@ -187,6 +187,18 @@ def test_session_stream_equals_batch_sessions(spark, tmp_path):
     assert sorted(map(str, spark_rows(got))) == sorted(map(str, spark_rows(want)))
 
 
+def test_session_gap_is_exact(spark):
+    """Made-up clicks: one exactly at the gap continues the session, one a microsecond later doesn't."""
+    from eventide.operators import keyed
+    from eventide.streaming.windows import session_stream
+    times = [("a", "12:00:00"), ("a", "12:30:00"), ("b", "12:00:00"), ("b", "12:30:00.000001"), ("c", "12:00:00")]
+    clicks = spark.createDataFrame([(s, f"2025-03-01 {t}", None, None if s == "c" else "click") for s, t in times],
+                                   "session_id string, timestamp string, page_url string, event_type string").withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    got = session_stream(clicks)
+    assert sorted((r.session_id, r.page_views) for r in got.collect()) == [("a", 2), ("b", 1), ("b", 1), ("c", 1)]
+    assert sorted(map(str, spark_rows(got))) == sorted(map(str, spark_rows(keyed.sessionize(clicks))))
+
+
 def test_account_profile_stream_equals_batch(spark, tmp_path):
     from eventide.operators import keyed
     from eventide.streaming.keyed import account_profile_stream
@@ -283,9 +295,9 @@ def test_ordered_state_streams_handle_shuffled_batches(spark, tmp_path):
         assert_frames_close(got, want.select(*got.columns))
 
 
-def test_ordered_session_stream_with_shuffled_days(spark, tmp_path):
+def test_session_stream_with_shuffled_days(spark, tmp_path):
     from eventide.operators import keyed
-    from eventide.streaming.keyed import ordered_session_stream
+    from eventide.streaming.windows import session_stream
     events = read_table(spark, str(DATA_ROOT / "sf0.001"), "web_events").filter(
         F.col("timestamp").isNotNull() & F.col("session_id").isNotNull())
     lo = events.agg(F.min("timestamp")).first()[0]
@@ -298,7 +310,7 @@ def test_ordered_session_stream_with_shuffled_days(spark, tmp_path):
     events.limit(1).withColumn("session_id", F.lit("closing")).withColumn(
         "timestamp", F.col("timestamp") + F.expr("INTERVAL 3650 DAYS")).write.parquet(str(src / "f99999"))
     stream = directory_stream(spark, str(src) + "/*", events.schema, max_files_per_trigger=1)
-    run_to_files(stream, lambda s: ordered_session_stream(s, watermark="3 days"), str(tmp_path / "out"),
+    run_to_files(stream, lambda s: session_stream(s, watermark="3 days"), str(tmp_path / "out"),
                  str(tmp_path / "ck")).awaitTermination()
     got = spark.read.parquet(str(tmp_path / "out"))
     assert sorted(map(str, spark_rows(got))) == sorted(map(str, spark_rows(keyed.sessionize(events))))
