@@ -22,34 +22,35 @@ from eventide.llm.frames import with_text_columns
 from eventide.llm.parts import Parts, cut
 from eventide.llm.words import slices
 
-# Entries of the broadcast table, and parts that a task counts before it drops the rare half of them.
-FREQUENT, COUNTED = 50_000, 600_000
+# Entries of the broadcast table, and the documents from which they are chosen.
+FREQUENT, SAMPLE = 50_000, 4_000
+# Parts that one of these documents contributes at most, and their greatest length.
+PARTS_OF_TEXT, LONGEST = 1_000, 64
 
 
 def token_lengths(tokenizer: Tokenizer, parts: list[str]) -> list[int]:
     return [len(e) for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
 
-def frequent_parts(docs: DataFrame, text: str, size: int = FREQUENT) -> list[str]:
-    """Parts that stand most often behind a space in all texts.
+def frequent_parts(docs: DataFrame, text: str, size: int = FREQUENT, sample: int = SAMPLE) -> list[str]:
+    """Parts that stand often behind a space, most frequent first, from a random sample of about ``sample`` documents.
 
-    Each task sends a summary of at most ``size`` parts with their counts. A part that is
-    frequent only here and there may be missed; that costs time, not correctness.
+    The choice decides how fast parts are counted, never the result. Each document of the sample
+    sends its most frequent parts straight to the driver, so what arrives there is bounded by the
+    constants above, however large the corpus is.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for batch in batches:
             for body in batch.column(0):
-                counts.update(cut(body.as_py() or "")[1])
-                if len(counts) > COUNTED:
-                    counts = Counter(dict(counts.most_common(COUNTED // 2)))
-        top = [(part, n) for part, n in counts.most_common(size) if n > 1]
-        yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], names=["part", "n"])
-
-    summaries = docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(run, "part string, n long")
-    top = summaries.groupBy("part").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "part").limit(size)
-    return [r.part for r in top.select("part").collect()]
+                counts.update(dict(Counter(p for p in cut(body.as_py() or "")[1] if len(p) <= LONGEST).most_common(PARTS_OF_TEXT)))
+        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["part", "n"])
+
+    fraction = min(1.0, sample / max(docs.count(), 1))
+    found = docs.select(F.col(f"`{text}`").alias("text")).sample(fraction, seed=1).mapInArrow(run, "part string, n long").toArrow()
+    top = found.group_by("part").aggregate([("n", "sum")]).sort_by([("n_sum", "descending"), ("part", "ascending")])
+    return top.column("part").slice(0, size).to_pylist()
 
 
 # The memory of the job that a worker process serves.
