@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eventide.functions.frames import materialize
-from eventide.session import use_utc, work_dir
+from eventide.session import use_utc
 from eventide.sources.files import write_by_month
 from eventide.sources.tables import read_if_there
 
@@ -42,23 +42,20 @@ def expire_rows(spark: SparkSession, path: str, archive: str, before: datetime,
     months = F.col("month") <= before.astimezone(timezone.utc).strftime("%Y-%m")
     expired = F.col(ts_col) < F.lit(before)
     live = read_fact_table(spark, path)
-    touched = materialize(live.where(months & expired).select(*PARTS).distinct())
-    if touched.isEmpty():
+    counts = materialize(live.where(months).groupBy(*PARTS).agg(F.count_if(expired).alias("_gone"), F.count(F.lit(1)).alias("_rows")).where("_gone > 0"))
+    if counts.isEmpty():
         return
-    affected = live.where(months).join(touched, list(PARTS), "left_semi").select(*live.columns)
+    affected = live.where(months).join(F.broadcast(counts.select(*PARTS)), list(PARTS), "left_semi").select(*live.columns)
 
     gone = affected.where(expired).withColumn(EXPIRED, F.lit(int(before.timestamp() * 1_000_000)))
     archived = read_fact_table(spark, archive)
     if archived is not None:
         until = archived.groupBy(*PARTS).agg(F.max(EXPIRED).alias("_until"))
-        gone = gone.join(until, list(PARTS), "left").where(F.col("_until").isNull() | (F.unix_micros(ts_col) >= F.col("_until"))).drop("_until")
-    write_by_month(gone.select(*live.columns, EXPIRED), archive, [*PARTS, EXPIRED], entity, ts_col)
-
-    staged = f"{work_dir(spark, 'expiry')}/kept"
-    affected.where(~expired | F.col(ts_col).isNull()).write.partitionBy(*PARTS).parquet(staged)
-    kept = spark.read.schema(live.schema).parquet(staged)
-    emptied = touched.join(kept.select(*PARTS).distinct(), list(PARTS), "left_anti").collect()
-    write_by_month(kept, path, PARTS, entity, ts_col, bloom_columns)
-    # Dynamic overwrite leaves a partition alone that has no rows now.
-    for part in emptied:
+        gone = gone.join(F.broadcast(until), list(PARTS), "left").where(F.col("_until").isNull() | (F.unix_micros(ts_col) >= F.col("_until"))).drop("_until")
+    # Stored rows are dealt out by time already, so they are filtered where they are read.
+    write_by_month(gone.select(*live.columns, EXPIRED), archive, [*PARTS, EXPIRED], entity, ts_col, deal=False)
+    # Dynamic overwrite replaces partitions only when all new files are complete, so it may read the same table.
+    write_by_month(affected.where(~expired | F.col(ts_col).isNull()), path, PARTS, entity, ts_col, bloom_columns, deal=False)
+    # It leaves a partition alone that has no rows now.
+    for part in counts.where("_gone = _rows").collect():
         live.drop(*PARTS).limit(0).write.mode("overwrite").parquet(f"{path}/month={part.month}/batch_id={part.batch_id}")

@@ -88,9 +88,13 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 
 def write_by_month(df: DataFrame, path: str, parts: Sequence[str], entity: str, ts_col: str = "timestamp", bloom_columns: Sequence[str] = (),
-                   records_per_file: int = 5_000_000) -> None:
-    """Replace the partitions of the table at ``path`` that ``df`` has rows for, sorted by time and entity within each file."""
-    ordered = df.repartitionByRange("month", ts_col, entity).sortWithinPartitions(*parts, ts_col, entity)
+                   records_per_file: int = 5_000_000, deal: bool = True) -> None:
+    """Replace the partitions of the table at ``path`` that ``df`` has rows for, sorted by time and entity within each file.
+
+    Rows are dealt out to the files by month, time and entity, unless ``deal`` is off because they come that way.
+    """
+    dealt = df.repartitionByRange("month", ts_col, entity) if deal else df
+    ordered = dealt.sortWithinPartitions(*parts, ts_col, entity)
     writer = (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .option("maxRecordsPerFile", records_per_file))
     for c in bloom_columns:

@@ -53,6 +53,14 @@ def test_expiry_in_steps(spark, stored, tmp_path):
     assert files_of(tmp_path / "live", "2025-03") == march
 
 
+def test_stored_rows_are_not_dealt_out_again(spark, stored, monkeypatch):
+    """Moving rows takes no shuffle of whole rows: they are stored by time already."""
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", None)
+    _, live, archive = stored
+    expiry.expire_rows(spark, live, archive, T0 + timedelta(days=35), "user_id")
+    check(spark, stored, 35)
+
+
 def test_run_that_broke_off_after_archiving(spark, stored, monkeypatch):
     _, live, archive = stored
     write, written = expiry.write_by_month, []
