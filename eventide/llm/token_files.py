@@ -12,10 +12,13 @@ that any range of ids can be read without the rest.
 
 from __future__ import annotations
 
+import json
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +27,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from eventide.llm.components import stored
-from eventide.llm.parts import Parts
-from eventide.llm.words import slices
+from eventide.llm.words import hash_runs, same_runs, slices, text_buffers
 
 BLOCK = 8192
 HEAD = struct.Struct("<IBHH")
@@ -109,39 +112,147 @@ class TokenReader:
         return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
 
-# The memory of the job that a worker process serves.
-_parts: dict[str, Parts] = {}
-
-
-class PartEncoder:
-    """Encodes many parts of texts in one call of the library, which costs far less than a call for each.
-
-    Only the first token of a part behind a space starts with a space, so the parts' ids can be told apart.
+# Texts are encoded together in slices of about this many bytes; the more, the more parts they share.
+TOGETHER = 1 << 23
+# Parts in one text for the library, and texts in one call; its answers take far more memory than the ids.
+GROUP, CALL = 64, 512
+# The kinds of characters between which a byte-level split pattern cuts text of Latin letters, digits, marks and single line
+# ends, as such vocabularies write their bytes. An apostrophe can start a piece of its own, so it isn't among the marks.
+_INNER, _LEAD, _MARKS = "\u0122-\u0143\u00a1-\u00ac\u00ae-\u00bf", "\u00c3-\u00c9", r"!-&(-/:-@\[-`{-~"
+_IN_PLAIN_TEXT = re.compile(f"[{_INNER}]?(?:[!-&(-~\u0120\u010a]|[{_LEAD}][{_INNER}])*[{_LEAD}]?")
+_OF_ONE_KIND = re.compile(f"\u0120?(?:[A-Za-z{_INNER}{_LEAD}]*|[0-9]*|[{_MARKS}]*)|\u010a*|\u0120*")
+_PLAIN = np.zeros(256, dtype=bool)
+_PLAIN[[0x0A, *range(0x20, 0x27), *range(0x28, 0x7F), *range(0x80, 0xC0), *range(0xC3, 0xCA)]] = True
+_WIDE_SPACES = [int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
+_SPACES = np.array([chr(b).isspace() for b in range(128)] + [False] * 128)
+
+
+def runs_of(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of runs that begin at ``starts``, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def part_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where texts are cut: at their starts and before each space behind a character other than white space. Then the other spaces."""
+    spaces = np.flatnonzero(data == 0x20)
+    white = _SPACES[data[spaces - 1]]
+    wide = np.flatnonzero(data[spaces - 1] >= 0x80)
+    last = [data[spaces[wide] - k].astype(np.int64) << 8 * (k - 1) for k in (1, 2, 3)]
+    white[wide] = np.isin(last[0] + last[1], _WIDE_SPACES) | np.isin(sum(last), _WIDE_SPACES)
+    begins = np.zeros(len(data) + 1, dtype=bool)
+    begins[spaces[~white]] = True
+    begins[offsets] = True
+    return np.flatnonzero(begins[:-1]), spaces[~begins[spaces]]
+
+
+def without_splitting(tokenizer_json: str) -> Tokenizer | None:
+    """The tokenizer without its split pattern, if no token spans two pieces of plain text, so that this text gets the same ids."""
+    told = json.loads(tokenizer_json)
+    model, splitter = told["model"], told.get("pre_tokenizer") or {}
+    if (model.get("type") != "BPE" or any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+            or told.get("normalizer") or splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or not splitter.get("use_regex", True)
+            or any(_IN_PLAIN_TEXT.fullmatch(token) and not _OF_ONE_KIND.fullmatch(token) for token in model["vocab"])):
+        return None
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    return tokenizer
+
+
+def plain_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each of the runs that ``data`` is cut into holds only Latin letters, digits, marks, spaces and single line ends."""
+    odd = ~_PLAIN[data]
+    before, after = data[:-1], data[1:]
+    # Two signs among the letters: multiplication and division.
+    odd[1:] |= (before == 0x0A) & (after == 0x0A) | (before == 0xC3) & ((after == 0x97) | (after == 0xB7))
+    plain = np.ones(len(starts), dtype=bool)
+    plain[np.searchsorted(starts, np.flatnonzero(odd), side="right") - 1] = False
+    return plain
+
+
+class TextEncoder:
+    """Encodes texts by their parts (see ``parts``), each different part once.
+
+    Parts behind a space go to the library many at a time, which costs far less than a call for each:
+    only the first token of such a part starts with a space, so their ids can be told apart.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.opens = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
-
-    def encode(self, parts: list[str]) -> list[bytes]:
-        joined = [k for k, part in enumerate(parts) if part.startswith(" ") and part.count(" ") == 1]
-        ids = np.array(self._call(["".join([parts[k] for k in joined])])[0], "<u4")
-        starts = np.flatnonzero(self.opens[ids]) * 4
-        if len(starts) != len(joined):
-            joined, starts = [], starts[:0]
-        raw, found = ids.tobytes(), [b""] * len(parts)
-        for k, start, end in zip(joined, starts.tolist(), [*starts[1:].tolist(), len(raw)]):
-            found[k] = raw[start:end]
-        single = sorted(set(range(len(parts))).difference(joined))
-        for k, own in zip(single, self._call([parts[k] for k in single])):
-            found[k] = np.array(own, "<u4").tobytes()
-        return found
-
-    def _call(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.unsplit = without_splitting(tokenizer_json) or self.tokenizer
+        for tokenizer in (self.tokenizer, self.unsplit):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``end_id``, and how many each text has."""
+        offsets, data = text_buffers(texts)
+        data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
+        starts, more = part_starts(data, offsets)
+        sizes = np.diff(starts, append=len(data))
+        _, one, which = np.unique(hash_runs(data, starts), return_index=True, return_inverse=True)
+        if not same_runs(data, starts, starts[one][which], sizes, sizes[one][which]):
+            one = which = np.arange(len(starts))
+        # White space at both ends of a part could join that of its neighbours.
+        spaced = (data[starts] == 0x20) & (sizes > 1) & ~_SPACES[data[starts + sizes - 1]]
+        spaced[np.searchsorted(starts, more, side="right") - 1] = False
+        spaced[spaced] = ~_SPACES[data[starts[spaced] + 1]]
+        ids, at, count = self._encode_parts(data, starts[one], sizes[one], spaced[one])
+        # The end of a text is a part of its own.
+        first = np.searchsorted(starts, offsets)
+        which = np.insert(which, first[1:], len(at))
+        at, count = np.append(at, len(ids)), np.append(count, 1)
+        ids = np.append(ids, np.uint32(end_id))
+        counts = count[which]
+        totals = np.append(0, np.cumsum(counts))[first + np.arange(len(first))]
+        return np.concatenate([ids[:0], *(ids[runs_of(at[which[k:k + BLOCK]], counts[k:k + BLOCK])] for k in range(0, len(which), BLOCK))]), np.diff(totals)
+
+    def _encode_parts(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, spaced: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of different parts, and where each part's ids begin and how many they are."""
+        joined = np.flatnonzero(spaced)
+        text = data[runs_of(starts[joined], sizes[joined])]
+        begins = np.cumsum(sizes[joined]) - sizes[joined]
+        plain = plain_runs(text, begins)
+        at, count, found, total = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64), [], 0
+        for tokenizer, some in ((self.unsplit, plain), (self.tokenizer, ~plain)):
+            own = joined[some]
+            ids, openings, lengths = self._encode_joined(tokenizer, text[np.repeat(some, sizes[joined])].tobytes(), sizes[own])
+            at[own], count[own] = total + openings, lengths
+            found.append(ids)
+            total += len(ids)
+        single = np.flatnonzero(count == 0)
+        ids, lengths = self._call(self.tokenizer, [data[a:a + n].tobytes().decode() for a, n in zip(starts[single].tolist(), sizes[single].tolist())])
+        at[single], count[single] = total + np.cumsum(lengths) - lengths, lengths
+        return np.concatenate([*found, ids]), at, count
+
+    def _encode_joined(self, tokenizer: Tokenizer, text: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the parts of these sizes in ``text``, where each part's ids begin and how many they are: none if they can't be told apart."""
+        bounds = np.append(0, np.cumsum(sizes))[[*range(0, len(sizes), GROUP), len(sizes)]].tolist()
+        ids, lengths = self._call(tokenizer, [text[a:b].decode() for a, b in zip(bounds, bounds[1:])])
+        ends, expected = np.cumsum(lengths), np.minimum(GROUP, len(sizes) - GROUP * np.arange(len(lengths)))
+        opening = np.flatnonzero(self.opens[ids])
+        group = np.searchsorted(ends, opening, side="right")
+        fits = np.bincount(group, minlength=len(lengths)) == expected
+        at, count, clear = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64), np.repeat(fits, expected)
+        at[clear] = opening[fits[group]]
+        count[clear] = (np.minimum(np.append(opening, len(ids))[1:], ends[group]) - opening)[fits[group]]
+        return ids, at, count
+
+    def _call(self, tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        ids, lengths = [np.zeros(0, np.uint32)], []
+        for k in range(0, len(texts), CALL):
+            own = [e.ids for e in tokenizer.encode_batch_fast(texts[k:k + CALL], add_special_tokens=False)]
+            lengths += map(len, own)
+            ids.append(np.fromiter(chain.from_iterable(own), np.uint32))
+        return np.concatenate(ids), np.array(lengths, np.int64)
+
+
+# The encoder of the job that a worker process serves.
+_encoders: dict[str, TextEncoder] = {}
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int = 0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -163,11 +274,9 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
     ordered = rows.repartitionByRange(parts, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name_of_job not in _parts:
-            _parts.clear()
-            _parts[name_of_job] = Parts(PartEncoder(shared.value).encode)
-        known = _parts[name_of_job]
-        end = np.array([end_id], "<u4").tobytes()
+        if name_of_job not in _encoders:
+            _encoders.clear()
+            _encoders[name_of_job] = TextEncoder(shared.value)
         part = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
@@ -175,10 +284,9 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
         for batch in batches:
             writer = writer or TokenWriter(store, f"{root}/{name}")
             texts = batch.column("text")
-            for start, stop in slices(texts):
-                encoded = [b"".join([*values, end]) for values in known.values(texts[start:stop].fill_null("").to_pylist())]
-                writer.write(np.frombuffer(b"".join(encoded), "<u4"))
-                counts = np.array([len(e) // 4 for e in encoded], np.int64)
+            for start, stop in slices(texts, TOGETHER):
+                ids, counts = _encoders[name_of_job].encode(texts[start:stop], end_id)
+                writer.write(ids)
                 places = at + np.cumsum(counts) - counts
                 at += int(counts.sum())
                 size = len(counts)

@@ -75,12 +75,12 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(halves[:count] * np.uint64(BASE) + halves[length - half:length - half + count])
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of rows of about SLICE_BYTES of text; a longer text stands alone."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows of about ``size`` bytes of text; a longer text stands alone."""
     offsets = text_buffers(texts)[0]
     start = 0
     while start < len(texts):
-        stop = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
         stop = min(max(stop, start + 1), len(texts))
         yield start, stop
         start = stop
@@ -119,6 +119,33 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(mix(hashes), np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
+def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of bytes that ``data`` is cut into at ``starts``, found in slices of whole runs."""
+    found, first = [np.zeros(0, np.uint64)], 0
+    while first < len(starts):
+        begin = int(starts[first])
+        last = max(int(np.searchsorted(starts, begin + SLICE_BYTES)), first + 1)
+        end = int(starts[last]) if last < len(starts) else len(data)
+        totals = np.zeros(end - begin + 1, dtype=np.uint64)
+        np.cumsum(BYTE_VALUES[data[begin:end]] * _power(BASE, end - begin)[:end - begin], out=totals[1:])
+        own = starts[first:last] - begin
+        found.append(mix(np.diff(totals[own], append=totals[-1]) * _power(INVERSE, end - begin)[own]))
+        first = last
+    return np.concatenate(found)
+
+
+def same_runs(data: np.ndarray, starts: np.ndarray, others: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> bool:
+    """Whether each run of ``data``, which is cut at ``starts``, has the same bytes as the run at its place in ``others``."""
+    if (sizes != other_sizes).any():
+        return False
+    for k in range(0, len(starts), SLICE_BYTES // 8):
+        some = slice(k, k + SLICE_BYTES // 8)
+        begin, size = int(starts[k]), int(sizes[some].sum())
+        if (data[np.repeat(others[some] - starts[some], sizes[some]) + np.arange(begin, begin + size)] != data[begin:begin + size]).any():
+            return False
+    return True
+
+
 def contains(values: np.ndarray, members: np.ndarray) -> np.ndarray:
     """Whether each value is among ``members``."""
     if not len(members):

@@ -4,6 +4,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -66,6 +67,25 @@ def test_files_round_trip(spark, tmp_path, monkeypatch):
         start += len(found)
 
 
+@pytest.mark.parametrize("alike", [False, True])
+def test_texts_are_encoded_by_their_different_parts(monkeypatch, alike):
+    """Each different part reaches the library once, also where texts hold odd white space; equal hashes of different parts do no harm."""
+    if alike:
+        monkeypatch.setattr(token_files, "hash_runs", lambda data, starts: np.zeros(len(starts), np.uint64))
+    spaces = ["a \nb", "a ", " ", "  ", " \n", "x\u00a0 y", "x\u3000 y \u2009 z", "\n\n", "a\x1c b", "a\n", " b", "\u201cso\u201d \u00e0 la", "   c   d",
+              " 3\u00d74 a\u00f7b don't x.\ny z!\n\nw r2d2,(a)_b <|endoftext|> <|endoftext|>.\n1"]
+    library, bodies = Tokenizer.from_str(vocabulary("byte_bpe_50k.json")), [*texts(), *spaces, "same words here " * 3000]
+    encoder, sent = token_files.TextEncoder(vocabulary("byte_bpe_50k.json")), []
+    call = encoder._call
+    monkeypatch.setattr(encoder, "_call", lambda tokenizer, some: sent.extend(some) or call(tokenizer, some))
+    ids, counts = encoder.encode(pa.array(bodies), 7)
+    found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [[*library.encode(t or "", add_special_tokens=False).ids, 7] for t in bodies]
+    assert alike or sum(map(len, sent)) < 0.5 * sum(len(t or "") for t in bodies)
+    assert [a.tolist() for a in encoder.encode(pa.array([], pa.string()), 7)] == [[], []]
+    assert [a.tolist() for a in encoder.encode(pa.array([None, ""]), 7)] == [[7, 7], [1, 1]]
+
+
 def test_files_of_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert read_token_files(write_token_files(docs, vocabulary("byte_bpe_50k.json"), str(tmp_path)), str(tmp_path)).collect() == []
